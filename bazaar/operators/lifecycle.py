@@ -103,9 +103,7 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
     """One outcome row per distinct event ``seq`` of the given kinds.
 
     Columns: seq, order_id, kind, state_before, state_after, error, plus ts
-    and address for callers that build on accepted events. Events whose id
-    is not a known order skip the per-order window altogether, so a flood of
-    bad ids cannot pile into a single window partition.
+    and address for callers that build on accepted events.
     """
     ev = parse_events(events, kinds)
     states = escrows.select(F.col("order_id").alias("_id"), F.col("buyer"), F.col("state").alias("_start"))
@@ -115,23 +113,17 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
         .when(F.col("_id").isNull() | F.col("_start").isNull(), F.lit(MSG_INVALID_ID))
     )
     joined = ev.join(states, "_id", "left").withColumn("_base_error", base_error)
-    rejected = joined.where(F.col("_base_error").isNotNull()).select(
-        "seq",
-        F.lit(None).cast("bigint").alias("order_id"),
-        "kind",
-        F.lit(None).cast("string").alias("state_before"),
-        F.lit(None).cast("string").alias("state_after"),
-        F.col("_base_error").alias("error"),
-        "ts",
-        "address",
+    known = joined.withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id"))).withColumn(
+        "_solo", F.when(F.col("order_id").isNull(), F.col("seq"))
     )
-    known = joined.where(F.col("_base_error").isNull()).withColumnRenamed("_id", "order_id")
 
     kind, seq, start = F.col("kind"), F.col("seq"), F.col("_start")
     pay_ok = (kind == PAY) & same_wallet(F.col("sender"), F.col("buyer"))
     pick_ok = (kind == PICK_UP) & ~F.col("_addr_missing") & F.col("_addr_ok")
     confirm_ok = (kind == CONFIRM) & same_wallet(F.col("sender"), F.col("buyer"))
-    w = Window.partitionBy("order_id")
+    # Rejected events get a window partition of their own (keyed by seq), so
+    # a flood of bad ids never piles into one NULL partition.
+    w = Window.partitionBy("order_id", "_solo")
     p, u, c = F.col("_p"), F.col("_u"), F.col("_c")
     steps = (
         known.withColumn(
@@ -171,17 +163,17 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
             F.when(before != DELIVERED, F.lit(MSG_INVALID_ID)).when(~confirm_ok, F.lit(MSG_WRONG_WALLET)),
         )
     )
-    outcomes = steps.select(
+    base = F.col("_base_error")
+    return steps.select(
         "seq",
         "order_id",
         "kind",
-        before.alias("state_before"),
-        F.when(error.isNull(), _next_state(kind)).otherwise(before).alias("state_after"),
-        error.alias("error"),
+        F.when(base.isNull(), before).alias("state_before"),
+        F.when(base.isNull(), F.when(error.isNull(), _next_state(kind)).otherwise(before)).alias("state_after"),
+        F.coalesce(base, error).alias("error"),
         "ts",
         "address",
     )
-    return outcomes.unionByName(rejected)
 
 
 def outcomes_only(replayed: DataFrame) -> DataFrame:

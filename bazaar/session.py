@@ -38,10 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+    """Materialise ``df`` as Parquet below the shared folder and read it back.
 
-    Used where one result feeds several later steps or an iteration, so that
-    a lost executor re-reads the checkpoint instead of recomputing the chain.
+    Used where one result feeds several later steps or an iteration: the
+    result is computed once, and a lost executor re-reads the written files
+    instead of recomputing the chain. A written table is computed in a single
+    pass, whereas an RDD checkpoint computes its input a second time to save it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -120,3 +120,12 @@ def write_shop(shop: Shop, target: str, only: tuple[str, ...] | None = None) ->
         if only is not None and field not in only:
             continue
         getattr(shop, field).write.mode("errorifexists").parquet(table_path(target, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path the file stream source accepts for a table stored as one Parquet file.
+
+    The stream source needs a folder or a glob; the glob matches the single
+    file. A table stored as a folder of part files is streamed by its folder.
+    """
+    return f"{root.rstrip('/')}/{name}.parquet*"
