@@ -104,8 +104,8 @@ def heavy_hitter_products(order_lines: DataFrame, min_share: float = 0.01) -> Da
     """
     total = order_lines.count()
     if total == 0:
-        return order_lines.select(F.col("product_id"), F.lit(0.0).alias("share")).limit(0)
+        return order_lines.select(F.col("product_id"), F.lit(0.0).alias("share")).where(F.lit(False))
     counts = order_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.select(
         "product_id", (F.col("_n").cast("double") / F.lit(float(total))).alias("share")
-    ).where(F.col("_n") >= F.lit(min_share * total))
+    ).where(F.col("share") >= F.lit(min_share))

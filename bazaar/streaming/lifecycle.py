@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from bazaar.operators import lifecycle as L
 from bazaar.operators import sales
 from bazaar.operators.ordered import prior_max
-from bazaar.session import cut_lineage
 from bazaar.sources import reports
 from bazaar.sources.tables import LIFECYCLE_EVENTS
 from bazaar.streaming.store import VersionedStore
@@ -86,7 +85,7 @@ class LifecycleBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = VersionedStore(spark, self.output_root)
-        events = cut_lineage(batch.drop("_wts").dropDuplicates(["seq"]))
+        events = batch.drop("_wts").dropDuplicates(["seq"]).persist()
         meta = store.latest_before("meta", batch_id)
         carried = meta.first()["max_ts"] if meta is not None else None
         ranked = prior_max(events.select("seq", "ts"), "seq", "ts", "_earlier")
@@ -97,7 +96,7 @@ class LifecycleBatches:
         kept = events.join(on_time, "seq", "left_semi")
         previous = store.latest_before("state", batch_id)
         state = previous if previous is not None else self.initial_state()
-        out = cut_lineage(L.replay(kept, state))
+        out = L.replay(kept, state).persist()
         finals = L.final_states(out)
         new_state = (
             L.apply_to_escrows(state, finals)
@@ -106,10 +105,12 @@ class LifecycleBatches:
             .withColumn("touched", F.col("touched") | F.coalesce(F.col("_now"), F.lit(False)))
             .drop("_now")
         )
-        new_state = cut_lineage(new_state)
         store.write(L.outcomes_only(out), "outcomes", batch_id)
         store.write(new_state, "state", batch_id)
+        new_state = store.at("state", batch_id)
         batch_max = events.agg(F.max("ts").alias("m")).first()["m"]
+        out.unpersist()
+        events.unpersist()
         maxima = [t for t in (carried, batch_max) if t is not None]
         store.write(
             spark.createDataFrame([(max(maxima) if maxima else None,)], "max_ts timestamp_ntz"), "meta", batch_id

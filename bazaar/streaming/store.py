@@ -56,6 +56,10 @@ class VersionedStore:
             return None
         return df.where(F.col(VERSION) == prev).drop(VERSION)
 
+    def at(self, name: str, batch_id: int) -> DataFrame:
+        """The version written by batch ``batch_id``."""
+        return self.spark.read.parquet(self.path(name)).where(F.col(VERSION) == batch_id).drop(VERSION)
+
     def everything(self, name: str) -> DataFrame | None:
         df = self._read(name)
         return None if df is None else df.drop(VERSION)
