@@ -62,15 +62,20 @@ def status_of_state(state: Column) -> Column:
     return expr
 
 
-def parse_events(events: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
-    """Events once per seq, of the given kinds, with their body fields extracted."""
-    ev = events.where(F.col("kind").isin(*kinds)).dropDuplicates(["seq"])
+def parsed_events(events: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Events of the given kinds with their body fields extracted (copies kept).
+
+    ``_wkey`` is the order id for a body naming a positive integer id, and
+    ``-1 - seq`` otherwise, so every event has a key and bad ids never share
+    one.
+    """
+    ev = events.where(F.col("kind").isin(*kinds))
     v = J.parse_body(F.col("body"))
     ev = ev.withColumn("_v", v)
     idv = J.field(F.col("_v"), "id")
     addr = J.field(F.col("_v"), "address")
     addr_text = J.as_string(addr)
-    return ev.select(
+    parsed = ev.select(
         "seq",
         "ts",
         "kind",
@@ -84,6 +89,12 @@ def parse_events(events: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame
         is_address(addr_text).alias("_addr_ok"),
         addr_text.alias("address"),
     )
+    return parsed.withColumn("_wkey", F.coalesce(F.col("_id"), F.lit(-1) - F.col("seq")))
+
+
+def parse_events(events: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Events once per seq, of the given kinds, with their body fields extracted."""
+    return parsed_events(events.dropDuplicates(["seq"]), kinds)
 
 
 def _state_at(seq: Column, start: Column, p: Column, u: Column, c: Column) -> Column:
@@ -105,25 +116,29 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
     Columns: seq, order_id, kind, state_before, state_after, error, plus ts
     and address for callers that build on accepted events.
     """
-    ev = parse_events(events, kinds)
-    states = escrows.select(F.col("order_id").alias("_id"), F.col("buyer"), F.col("state").alias("_start"))
+    # One shuffle of the events serves the de-duplication, the join with the
+    # escrows and the per-order windows: all three are keyed by ``_wkey``
+    # (copies of an event share it, since they are the same row).
+    ev = parsed_events(events, kinds).repartition("_wkey").dropDuplicates(["_wkey", "seq"])
+    states = escrows.select(F.col("order_id").alias("_wkey"), F.col("buyer"), F.col("state").alias("_start"))
     base_error = (
         F.when(~F.col("_obj"), F.lit(MSG_MALFORMED))
         .when(~F.col("_has_id"), F.lit(MSG_MISSING_ID))
         .when(F.col("_id").isNull() | F.col("_start").isNull(), F.lit(MSG_INVALID_ID))
     )
-    joined = ev.join(states, "_id", "left").withColumn("_base_error", base_error)
-    known = joined.withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id"))).withColumn(
-        "_solo", F.when(F.col("order_id").isNull(), F.col("seq"))
+    known = (
+        ev.join(states, "_wkey", "left")
+        .withColumn("_base_error", base_error)
+        .withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id")))
     )
 
     kind, seq, start = F.col("kind"), F.col("seq"), F.col("_start")
     pay_ok = (kind == PAY) & same_wallet(F.col("sender"), F.col("buyer"))
     pick_ok = (kind == PICK_UP) & ~F.col("_addr_missing") & F.col("_addr_ok")
     confirm_ok = (kind == CONFIRM) & same_wallet(F.col("sender"), F.col("buyer"))
-    # Rejected events get a window partition of their own (keyed by seq), so
-    # a flood of bad ids never piles into one NULL partition.
-    w = Window.partitionBy("order_id", "_solo")
+    # Events without a usable id each get a window partition of their own,
+    # so a flood of malformed bodies never piles into one partition.
+    w = Window.partitionBy("_wkey")
     p, u, c = F.col("_p"), F.col("_u"), F.col("_c")
     steps = (
         known.withColumn(
