@@ -267,3 +267,23 @@ def buyer_wallet_mismatch(events: DataFrame, escrows: DataFrame) -> DataFrame:
         .where(~same_wallet(F.col("sender"), F.col("buyer")))
         .select("seq", F.col("_id").alias("order_id"), "sender")
     )
+
+
+def courier_handover_times(replayed: DataFrame) -> DataFrame:
+    """Per courier wallet (lower-cased): deliveries confirmed in the log and hours from pickup to confirmation.
+
+    Only orders whose pickup and confirmation were both accepted in the log
+    count; the courier is the address of the accepted pickup.
+    """
+    accepted = replayed.where(F.col("error").isNull() & F.col("order_id").isNotNull())
+    per_order = accepted.groupBy("order_id").agg(
+        F.max(F.when(F.col("kind") == PICK_UP, F.lower("address"))).alias("courier"),
+        F.max(F.when(F.col("kind") == PICK_UP, F.col("ts"))).alias("_picked"),
+        F.max(F.when(F.col("kind") == CONFIRM, F.col("ts"))).alias("_confirmed"),
+    ).where(F.col("_picked").isNotNull() & F.col("_confirmed").isNotNull())
+    hours = F.timestamp_diff("SECOND", F.col("_picked"), F.col("_confirmed")).cast("double") / F.lit(3600.0)
+    return per_order.groupBy("courier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )

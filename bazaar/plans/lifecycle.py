@@ -120,3 +120,8 @@ SELECT wallet, CAST(COUNT(*) FILTER (WHERE kind = 'PAY') AS BIGINT) AS pay_event
        CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
 FROM shop_i GROUP BY wallet
 """
+
+
+def courier_handover_times(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers' delivery speed: hours from accepted pickup to the buyer's confirmation."""
+    return L.courier_handover_times(replayed(spark, root))

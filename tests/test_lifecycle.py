@@ -110,3 +110,27 @@ def test_made_up_story(spark):
     }
     finals = {r["order_id"]: (r["state"], r["courier"]) for r in L.apply_to_escrows(escrows, L.final_states(L.replay(events, escrows))).collect()}
     assert finals[1] == ("CLOSED", courier)
+
+
+def test_courier_handover_times_match_model(spark, odd_root):
+    want, _ = _model(spark, odd_root)
+    events = {r["seq"]: r for r in read_table(spark, odd_root, "lifecycle_events").collect()}
+    import json
+
+    picked, confirmed = {}, {}
+    for seq, (oid, kind, _, _, err) in want.items():
+        if err is None and oid is not None:
+            if kind == "PICK_UP":
+                picked[oid] = (json.loads(events[seq]["body"])["address"].lower(), events[seq]["ts"])
+            elif kind == "CONFIRM":
+                confirmed[oid] = events[seq]["ts"]
+    per = {}
+    for oid, (courier, t0) in picked.items():
+        if oid in confirmed:
+            per.setdefault(courier, []).append((confirmed[oid] - t0).total_seconds() / 3600)
+    got = {r["courier"]: r for r in jobs.courier_handover_times(spark, odd_root).collect()}
+    assert set(got) == set(per) and per
+    for c, hs in per.items():
+        assert got[c]["deliveries"] == len(hs)
+        assert abs(got[c]["avg_hours"] - sum(hs) / len(hs)) < 1e-9
+        assert abs(got[c]["max_hours"] - max(hs)) < 1e-9
