@@ -129,3 +129,17 @@ def stream_path(root: str, name: str) -> str:
     file. A table stored as a folder of part files is streamed by its folder.
     """
     return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def register_views(shop: Shop, prefix: str = "shop_") -> list[str]:
+    """Make the shop's tables queryable from Spark SQL as temporary views.
+
+    Views are named ``<prefix><table>`` (``shop_orders`` keeps its name once);
+    returns the view names.
+    """
+    names = []
+    for field, name in SHOP_TABLE_NAMES.items():
+        view = name if name.startswith(prefix) else f"{prefix}{name}"
+        getattr(shop, field).createOrReplaceTempView(view)
+        names.append(view)
+    return names
