@@ -116,10 +116,11 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
     Columns: seq, order_id, kind, state_before, state_after, error, plus ts
     and address for callers that build on accepted events.
     """
-    # One shuffle of the events serves the de-duplication, the join with the
-    # escrows and the per-order windows: all three are keyed by ``_wkey``
-    # (copies of an event share it, since they are the same row).
-    ev = parsed_events(events, kinds).repartition("_wkey").dropDuplicates(["_wkey", "seq"])
+    # Copies are dropped first, with a map-side partial aggregate, so even a
+    # heavily repeated event is collapsed before any shuffle. One further
+    # shuffle of the events, on ``_wkey``, then serves both the join with the
+    # escrows and the per-order windows.
+    ev = parsed_events(events, kinds).dropDuplicates(["_wkey", "seq"])
     states = escrows.select(F.col("order_id").alias("_wkey"), F.col("buyer"), F.col("state").alias("_start"))
     base_error = (
         F.when(~F.col("_obj"), F.lit(MSG_MALFORMED))

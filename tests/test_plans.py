@@ -55,13 +55,13 @@ def test_report_scans_only_needed_columns(spark, small_root):
 
 
 def test_replay_shuffles_events_once_by_order(spark, small_root):
-    """De-duplication, the escrow join and the windows share one shuffle of the events."""
+    """After de-duplication, the escrow join and the windows share one shuffle of the events."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(lifecycle.replayed(spark, small_root))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("Window") >= 3
-    # One exchange for the events and one for the escrows, both on the order key.
-    assert text.count("hashpartitioning(") == 2
-    assert text.count("hashpartitioning(_wkey") == 2
+    # De-duplication, then one exchange for the events and one for the escrows on the order key.
+    assert text.count("hashpartitioning(") == 3
+    assert text.count("hashpartitioning(_wkey") == 3
