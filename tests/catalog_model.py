@@ -1,7 +1,7 @@
 """A sequential, file-by-file model of the catalog upload, used to check the Spark jobs.
 
 It follows the upload rules one line at a time with Python's csv module,
-the way a single upload is judged, and carries the names accepted so far
+the way a single upload is checked_lines, and carries the names accepted so far
 from file to file.
 """
 
