@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.time import to_hour
 from bazaar.plans.intake import owner_wallet
 from bazaar.session import fresh_dir
 from bazaar.sources import reports
@@ -148,7 +149,7 @@ def hourly_order_totals(orders_stream: DataFrame, order_lines: DataFrame) -> Dat
     units = order_lines.groupBy("order_id").agg(F.sum("quantity").alias("_units"))
     return (
         orders_stream.join(units, "order_id", "left")
-        .groupBy(F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz").alias("window_start"))
+        .groupBy(to_hour(F.col("created_at")).alias("window_start"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("orders"),
             F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),

@@ -92,7 +92,7 @@ def test_hourly_totals_match_batch(spark, odd_root):
     units = lines.groupBy("order_id").agg(F.sum("quantity").alias("u"))
     want = (
         orders.join(units, "order_id", "left")
-        .groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"))
+        .groupBy(F.concat(F.date_format("created_at", "yyyy-MM-dd HH"), F.lit(":00:00")).cast("timestamp_ntz").alias("window_start"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("orders"),
             F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("units"),
