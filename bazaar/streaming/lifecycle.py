@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.time import naive_literal
 from bazaar.operators import lifecycle as L
 from bazaar.operators import sales
 from bazaar.operators.ordered import prior_max
@@ -89,7 +90,7 @@ class LifecycleBatches:
         meta = store.latest_before("meta", batch_id)
         carried = meta.first()["max_ts"] if meta is not None else None
         ranked = prior_max(events.select("seq", "ts"), "seq", "ts", "_earlier")
-        limit = F.greatest(F.col("_earlier"), F.lit(carried).cast("timestamp_ntz"))
+        limit = F.greatest(F.col("_earlier"), naive_literal(carried))
         on_time = ranked.where(
             limit.isNull() | (F.timestamp_diff("SECOND", F.col("ts"), limit) <= F.lit(self.delay))
         ).select("seq")
