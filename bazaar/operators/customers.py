@@ -118,8 +118,13 @@ def approx_distinct_buyers_per_product(orders: DataFrame, order_lines: DataFrame
     return lines.groupBy("product_id").agg(F.countDistinct("customer").cast("double").alias("buyers"))
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ordering customers per month."""
+def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ordering customers per month.
+
+    With ``rsd`` 1% (16,384 registers) the standard error is about 0.8%, so a
+    3% tolerance sits near four standard errors; sketches merge map-side and
+    stay a few kilobytes per month and task however many orders there are.
+    """
     return orders.groupBy(F.trunc("created_at", "month").alias("month")).agg(
         F.approx_count_distinct(customer_key(F.col("email")), rsd).cast("double").alias("customers")
     )
