@@ -34,6 +34,7 @@ from pyspark.sql.window import Window
 
 from bazaar.functions import json as J
 from bazaar.functions.predicates import is_address, same_wallet
+from bazaar.operators.table_ops import update_by_key
 
 PAY, PICK_UP, CONFIRM = "PAY", "PICK_UP", "CONFIRM"
 KINDS = (PAY, PICK_UP, CONFIRM)
@@ -205,27 +206,20 @@ def final_states(replayed: DataFrame) -> DataFrame:
     )
 
 
+def escrow_changes(finals: DataFrame) -> DataFrame:
+    """Per touched order: the new escrow state, and the courier when a pickup was accepted."""
+    return finals.select("order_id", F.col("_final").alias("state"), F.col("_courier").alias("courier"))
+
+
 def apply_to_escrows(escrows: DataFrame, finals: DataFrame) -> DataFrame:
     """Escrows with the final states reached; an accepted pickup records its courier."""
-    return escrows.join(finals, "order_id", "left").select(
-        "order_id",
-        "buyer",
-        F.coalesce(F.col("_courier"), F.col("courier")).alias("courier"),
-        "owner",
-        "amount",
-        F.coalesce(F.col("_final"), F.col("state")).alias("state"),
-    )
+    return update_by_key(escrows, escrow_changes(finals), "order_id")
 
 
 def apply_to_orders(orders: DataFrame, finals: DataFrame) -> DataFrame:
     """Orders whose status follows the final state of every touched order; others unchanged."""
-    return orders.join(finals.select("order_id", "_final"), "order_id", "left").select(
-        "order_id",
-        "total_price",
-        F.coalesce(status_of_state(F.col("_final")), F.col("status")).alias("status"),
-        "created_at",
-        "email",
-    )
+    changes = finals.select("order_id", status_of_state(F.col("_final")).alias("status"))
+    return update_by_key(orders, changes, "order_id")
 
 
 def event_outcome_summary(replayed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import lifecycle as L
 from bazaar.operators.ordered import prior_max
 from bazaar.session import cut_lineage, fresh_dir
-from bazaar.sources.tables import read_table, table_path
+from bazaar.sources.tables import load_shop, read_table, write_shop
 
 LATE_AFTER_SECONDS = 3600
 
@@ -31,15 +31,13 @@ def run_replay(
     spark: SparkSession, root: str, target: str, kinds: tuple[str, ...] = L.KINDS, write_orders: bool = True
 ) -> DataFrame:
     """Replay events of ``kinds``, write new escrows (and orders) below ``target``, return outcomes."""
-    out = cut_lineage(replayed(spark, root, kinds))
+    shop = load_shop(spark, root)
+    out = cut_lineage(L.replay(_t(spark, root, "lifecycle_events"), shop.escrows, kinds))
     finals = L.final_states(out)
-    L.apply_to_escrows(_t(spark, root, "escrows"), finals).write.mode("errorifexists").parquet(
-        table_path(target, "escrows")
+    updated = shop.with_tables(
+        escrows=L.apply_to_escrows(shop.escrows, finals), orders=L.apply_to_orders(shop.orders, finals)
     )
-    if write_orders:
-        L.apply_to_orders(_t(spark, root, "shop_orders"), finals).write.mode("errorifexists").parquet(
-            table_path(target, "shop_orders")
-        )
+    write_shop(updated, target, only=("escrows", "orders") if write_orders else ("escrows",))
     return L.outcomes_only(out)
 
 

@@ -29,6 +29,7 @@ from bazaar.functions.time import naive_literal
 from bazaar.operators import lifecycle as L
 from bazaar.operators import sales
 from bazaar.operators.ordered import prior_max
+from bazaar.operators.table_ops import update_by_key
 from bazaar.sources import reports
 from bazaar.sources.tables import LIFECYCLE_EVENTS
 from bazaar.streaming.store import VersionedStore
@@ -99,13 +100,8 @@ class LifecycleBatches:
         state = previous if previous is not None else self.initial_state()
         out = L.replay(kept, state).persist()
         finals = L.final_states(out)
-        new_state = (
-            L.apply_to_escrows(state, finals)
-            .join(state.select("order_id", "touched"), "order_id")
-            .join(finals.select("order_id", F.lit(True).alias("_now")), "order_id", "left")
-            .withColumn("touched", F.col("touched") | F.coalesce(F.col("_now"), F.lit(False)))
-            .drop("_now")
-        )
+        changes = L.escrow_changes(finals).withColumn("touched", F.lit(True))
+        new_state = update_by_key(state, changes, "order_id")
         store.write(L.outcomes_only(out), "outcomes", batch_id)
         store.write(new_state, "state", batch_id)
         new_state = store.at("state", batch_id)
