@@ -46,21 +46,13 @@ def lifecycle_stream(spark: SparkSession, root: str) -> DataFrame:
 def escrow_state_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_lifecycle(spark, root)
     counts = VersionedStore(spark, out).latest("state_counts")
-    if counts is None:
-        escrows = _t(spark, root, "escrows")
-        base = spark.createDataFrame([(s,) for s in LS.ESCROW_STATES], "state string")
-        n = escrows.groupBy("state").agg(F.count(F.lit(1)).alias("_n"))
-        return base.join(n, "state", "left").select(
-            "state", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("escrows")
-        )
-    return counts
+    return LS.state_counts(_t(spark, root, "escrows")) if counts is None else counts
 
 
 def backlog_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_lifecycle(spark, root)
     orders = _t(spark, root, "shop_orders")
-    state = LS.latest_state(spark, out)
-    current = orders if state is None else LS.statuses(orders, state)
+    current = LS.statuses(orders, LS.latest_state(spark, out, _t(spark, root, "escrows")))
     return current.where(F.col("status") == "CREATED").select("order_id", "email")
 
 

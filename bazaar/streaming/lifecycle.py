@@ -10,8 +10,13 @@ Events are read as a file stream. Each micro-batch:
    within-batch running maximum computed without a single-task window;
 3. replays the remaining events with the batch replay, starting from the
    escrow states the previous batch left;
-4. writes the outcomes, the new per-order state and the carried maximum as
-   version ``v=<batch id>`` of their folders.
+4. writes the outcomes, the state of the orders it changed, the carried
+   maximum and the escrow counts per state as version ``v=<batch id>`` of
+   their folders.
+
+The per-order state is the stored escrows overlaid with the latest change of
+each order, so a batch writes only what it changed; the counts per state are
+carried forward by the moves of the changed orders.
 
 Spark's own watermark runs a day behind the delay, so every event it drops
 is late by the rule above as well; the exact rule is applied in step 2.
@@ -84,6 +89,10 @@ class LifecycleBatches:
             "order_id", "buyer", "courier", "owner", "amount", "state", F.lit(False).alias("touched")
         )
 
+    def state_before(self, store: VersionedStore, batch_id: int) -> DataFrame:
+        """Escrow states as left by the batches before ``batch_id``."""
+        return current_state(self.escrows, store.versions_before("changes", batch_id))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = VersionedStore(spark, self.output_root)
@@ -96,15 +105,12 @@ class LifecycleBatches:
             limit.isNull() | (F.timestamp_diff("SECOND", F.col("ts"), limit) <= F.lit(self.delay))
         ).select("seq")
         kept = events.join(on_time, "seq", "left_semi")
-        previous = store.latest_before("state", batch_id)
-        state = previous if previous is not None else self.initial_state()
+        state = self.state_before(store, batch_id)
         out = L.replay(kept, state).persist()
-        finals = L.final_states(out)
-        changes = L.escrow_changes(finals).withColumn("touched", F.lit(True))
-        new_state = update_by_key(state, changes, "order_id")
+        changes = L.escrow_changes(L.final_states(out)).withColumn("touched", F.lit(True))
         store.write(L.outcomes_only(out), "outcomes", batch_id)
-        store.write(new_state, "state", batch_id)
-        new_state = store.at("state", batch_id)
+        store.write(changes, "changes", batch_id)
+        changes = store.at("changes", batch_id)
         batch_max = events.agg(F.max("ts").alias("m")).first()["m"]
         out.unpersist()
         events.unpersist()
@@ -112,20 +118,55 @@ class LifecycleBatches:
         store.write(
             spark.createDataFrame([(max(maxima) if maxima else None,)], "max_ts timestamp_ntz"), "meta", batch_id
         )
-        counts = spark.createDataFrame([(s,) for s in ESCROW_STATES], "state string").join(
-            new_state.groupBy("state").agg(F.count(F.lit(1)).alias("_n")), "state", "left"
+        previous_counts = store.latest_before("state_counts", batch_id)
+        if previous_counts is None:
+            previous_counts = state_counts(self.escrows)
+        moves = changes.select("order_id", F.col("state").alias("_new")).join(
+            state.select("order_id", F.col("state").alias("_old")), "order_id"
         )
-        store.write(
-            counts.select("state", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("escrows")),
-            "state_counts",
-            batch_id,
+        delta = (
+            moves.select(F.col("_new").alias("state"), F.lit(1).alias("_d"))
+            .unionByName(moves.select(F.col("_old").alias("state"), F.lit(-1).alias("_d")))
+            .groupBy("state")
+            .agg(F.sum("_d").alias("_d"))
         )
+        counts = previous_counts.join(delta, "state", "left").select(
+            "state", (F.col("escrows") + F.coalesce(F.col("_d"), F.lit(0))).cast("bigint").alias("escrows")
+        )
+        store.write(counts, "state_counts", batch_id)
         if self.orders is not None and self.products is not None and self.order_lines is not None:
-            current = statuses(self.orders, new_state)
-            report = sales.product_statistics(self.products, self.order_lines, current)
+            now = update_by_key(state, changes, "order_id")
+            report = sales.product_statistics(self.products, self.order_lines, statuses(self.orders, now))
             reports.write_product_report(report, store.path("product_report"))
 
 
+def state_counts(escrows: DataFrame) -> DataFrame:
+    """Escrows per state, every state listed (0 when none)."""
+    spark = escrows.sparkSession
+    n = escrows.groupBy("state").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        spark.createDataFrame([(s,) for s in ESCROW_STATES], "state string")
+        .join(n, "state", "left")
+        .select("state", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("escrows"))
+    )
+
+
+def current_state(escrows: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Stored escrows overlaid with the latest change of each order (``changes`` carries ``v``)."""
+    base = escrows.select(
+        "order_id", "buyer", "courier", "owner", "amount", "state", F.lit(False).alias("touched")
+    )
+    if changes is None:
+        return base
+    # The latest state wins; the courier is the one of the latest change that set one.
+    latest = changes.groupBy("order_id").agg(
+        F.max_by("state", "v").alias("state"),
+        F.max_by("courier", F.when(F.col("courier").isNotNull(), F.col("v"))).alias("courier"),
+        F.max("touched").alias("touched"),
+    )
+    return update_by_key(base, latest, "order_id")
+
+
 def run_lifecycle_stream(
     spark: SparkSession,
     events_path: str,
@@ -159,5 +200,6 @@ def outcomes(spark: SparkSession, output_root: str) -> DataFrame:
     return df
 
 
-def latest_state(spark: SparkSession, output_root: str) -> DataFrame | None:
-    return VersionedStore(spark, output_root).latest("state")
+def latest_state(spark: SparkSession, output_root: str, escrows: DataFrame) -> DataFrame:
+    """Escrow states after every batch written so far."""
+    return current_state(escrows, VersionedStore(spark, output_root).versions_before("changes", 1 << 62))

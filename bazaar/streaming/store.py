@@ -41,6 +41,11 @@ class VersionedStore:
         except AnalysisException:
             return None
 
+    def versions_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """Rows of every earlier batch, with their version column ``v``."""
+        df = self._read(name)
+        return None if df is None else df.where(F.col(VERSION) < batch_id)
+
     def all_before(self, name: str, batch_id: int) -> DataFrame | None:
         """Rows every earlier batch wrote under ``name`` (None before the first write)."""
         df = self._read(name)

@@ -63,3 +63,13 @@ def test_stream_equals_batch_replay_across_batches_and_restart(spark, odd_root):
     counts = {r["state"]: r["escrows"] for r in LS.VersionedStore(spark, out).latest("state_counts").collect()}
     assert sum(counts.values()) == read_table(spark, odd_root, "escrows").count()
     assert set(counts) == {"CREATED", "PAID", "DELIVERED", "CLOSED"}
+    final = LS.latest_state(spark, out, read_table(spark, odd_root, "escrows"))
+    by_state = {r["state"]: r["count"] for r in final.groupBy("state").count().collect()}
+    assert counts == {s: by_state.get(s, 0) for s in counts}
+    want_final = L.apply_to_escrows(
+        read_table(spark, odd_root, "escrows"),
+        L.final_states(L.replay(read_table(spark, odd_root, "lifecycle_events").join(
+            jobs.late_events(events, delay).select("seq"), "seq", "left_anti"), read_table(spark, odd_root, "escrows"))),
+    )
+    got_states = sorted((r["order_id"], r["state"], r["courier"]) for r in final.collect())
+    assert got_states == sorted((r["order_id"], r["state"], r["courier"]) for r in want_final.collect())
