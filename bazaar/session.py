@@ -30,13 +30,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, reusing the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet below the shared folder and read it back.
 
