@@ -111,56 +111,33 @@ def _next_state(kind: Column) -> Column:
     return F.when(kind == PAY, F.lit(PAID)).when(kind == PICK_UP, F.lit(DELIVERED)).when(kind == CONFIRM, F.lit(CLOSED))
 
 
-def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS) -> DataFrame:
-    """One outcome row per distinct event ``seq`` of the given kinds.
+HOT_ORDER_EVENTS = 200_000  # events of one order above which it takes the aggregate path
+HOT_SAMPLE_FRACTION = 0.01  # share of raw events sampled to find hot orders
+MAX_HOT_ORDERS = 10_000  # the heaviest orders that take the aggregate path; the rest use windows
 
-    Columns: seq, order_id, kind, state_before, state_after, error, plus ts
-    and address for callers that build on accepted events.
-    """
-    # Copies are dropped first, with a map-side partial aggregate, so even a
-    # heavily repeated event is collapsed before any shuffle. One further
-    # shuffle of the events, on ``_wkey``, then serves both the join with the
-    # escrows and the per-order windows.
-    ev = parsed_events(events, kinds).dropDuplicates(["_wkey", "seq"])
-    states = escrows.select(F.col("order_id").alias("_wkey"), F.col("buyer"), F.col("state").alias("_start"))
-    base_error = (
-        F.when(~F.col("_obj"), F.lit(MSG_MALFORMED))
-        .when(~F.col("_has_id"), F.lit(MSG_MISSING_ID))
-        .when(F.col("_id").isNull() | F.col("_start").isNull(), F.lit(MSG_INVALID_ID))
-    )
-    known = (
-        ev.join(states, "_wkey", "left")
-        .withColumn("_base_error", base_error)
-        .withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id")))
-    )
 
-    kind, seq, start = F.col("kind"), F.col("seq"), F.col("_start")
+def _flags():
+    kind = F.col("kind")
     pay_ok = (kind == PAY) & same_wallet(F.col("sender"), F.col("buyer"))
     pick_ok = (kind == PICK_UP) & ~F.col("_addr_missing") & F.col("_addr_ok")
     confirm_ok = (kind == CONFIRM) & same_wallet(F.col("sender"), F.col("buyer"))
-    # Events without a usable id each get a window partition of their own,
-    # so a flood of malformed bodies never piles into one partition.
-    w = Window.partitionBy("_wkey")
-    p, u, c = F.col("_p"), F.col("_u"), F.col("_c")
-    steps = (
-        known.withColumn(
-            "_p",
-            F.when(start == CREATED, F.min(F.when(pay_ok, seq)).over(w)).otherwise(F.lit(-1).cast("bigint")),
-        )
-        .withColumn(
-            "_u",
-            F.when(start.isin(DELIVERED, CLOSED), F.lit(-1).cast("bigint")).otherwise(
-                F.min(F.when(pick_ok & (seq > p), seq)).over(w)
-            ),
-        )
-        .withColumn(
-            "_c",
-            F.when(start == CLOSED, F.lit(-1).cast("bigint")).otherwise(
-                F.min(F.when(confirm_ok & (seq > u), seq)).over(w)
-            ),
-        )
-    )
-    before = _state_at(seq, start, p, u, c)
+    return pay_ok, pick_ok, confirm_ok
+
+
+def _step_columns(start, p_min, u_min, c_min):
+    """The accepted payment, pickup and confirmation seq, -1 for steps taken before the log."""
+    minus_one = F.lit(-1).cast("bigint")
+    p = F.when(start == CREATED, p_min).otherwise(minus_one)
+    u = F.when(start.isin(DELIVERED, CLOSED), minus_one).otherwise(u_min)
+    c = F.when(start == CLOSED, minus_one).otherwise(c_min)
+    return p, u, c
+
+
+def _outcomes(steps: DataFrame) -> DataFrame:
+    """Outcome rows from events carrying ``_p``, ``_u`` and ``_c``."""
+    kind, seq, start = F.col("kind"), F.col("seq"), F.col("_start")
+    pay_ok, pick_ok, confirm_ok = _flags()
+    before = _state_at(seq, start, F.col("_p"), F.col("_u"), F.col("_c"))
     error = (
         F.when(
             kind == PAY,
@@ -193,6 +170,103 @@ def replay(events: DataFrame, escrows: DataFrame, kinds: tuple[str, ...] = KINDS
     )
 
 
+def _with_states(ev: DataFrame, states: DataFrame) -> DataFrame:
+    base_error = (
+        F.when(~F.col("_obj"), F.lit(MSG_MALFORMED))
+        .when(~F.col("_has_id"), F.lit(MSG_MISSING_ID))
+        .when(F.col("_id").isNull() | F.col("_start").isNull(), F.lit(MSG_INVALID_ID))
+    )
+    return (
+        ev.join(states, "_wkey", "left")
+        .withColumn("_base_error", base_error)
+        .withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id")))
+    )
+
+
+def _window_path(ev: DataFrame, states: DataFrame) -> DataFrame:
+    """Three conditional minimums over a window per order; one shuffle of the events."""
+    known = _with_states(ev, states)
+    seq, start = F.col("seq"), F.col("_start")
+    pay_ok, pick_ok, confirm_ok = _flags()
+    # Events without a usable id each get a window partition of their own,
+    # so a flood of malformed bodies never piles into one partition.
+    w = Window.partitionBy("_wkey")
+    p, _, _ = _step_columns(start, F.min(F.when(pay_ok, seq)).over(w), None, None)
+    steps = known.withColumn("_p", p)
+    _, u, _ = _step_columns(start, None, F.min(F.when(pick_ok & (seq > F.col("_p")), seq)).over(w), None)
+    steps = steps.withColumn("_u", u)
+    _, _, c = _step_columns(start, None, None, F.min(F.when(confirm_ok & (seq > F.col("_u")), seq)).over(w))
+    return _outcomes(steps.withColumn("_c", c))
+
+
+def _aggregate_path(ev: DataFrame, states: DataFrame) -> DataFrame:
+    """The same minimums as grouped aggregates, for orders with very many events.
+
+    Each minimum is a partial (map-side) aggregate, so an order holding a
+    large share of the log is folded by every task that reads it instead of
+    landing in one window partition. The per-order tables have one row per
+    hot order and are broadcast back.
+    """
+    known = _with_states(ev, F.broadcast(states))
+    seq, start = F.col("seq"), F.col("_start")
+    pay_ok, pick_ok, confirm_ok = _flags()
+    valid = known.where(F.col("_base_error").isNull())
+    p_tab = valid.groupBy("_wkey", "_start").agg(F.min(F.when(pay_ok, seq)).alias("_pm"))
+    p_tab = p_tab.select("_wkey", _step_columns(start, F.col("_pm"), None, None)[0].alias("_p"))
+    with_p = valid.join(F.broadcast(p_tab), "_wkey")
+    u_tab = with_p.groupBy("_wkey", "_start").agg(F.min(F.when(pick_ok & (seq > F.col("_p")), seq)).alias("_um"))
+    u_tab = u_tab.select("_wkey", _step_columns(start, None, F.col("_um"), None)[1].alias("_u"))
+    with_u = valid.join(F.broadcast(u_tab), "_wkey")
+    c_tab = with_u.groupBy("_wkey", "_start").agg(F.min(F.when(confirm_ok & (seq > F.col("_u")), seq)).alias("_cm"))
+    c_tab = c_tab.select("_wkey", _step_columns(start, None, None, F.col("_cm"))[2].alias("_c"))
+    steps_tab = p_tab.join(u_tab, "_wkey").join(c_tab, "_wkey")
+    return _outcomes(known.join(F.broadcast(steps_tab), "_wkey", "left"))
+
+
+def hot_orders(events: DataFrame, kinds: tuple[str, ...] = KINDS, threshold: int = HOT_ORDER_EVENTS,
+               fraction: float = HOT_SAMPLE_FRACTION) -> list[int]:
+    """Order keys estimated, from a sample of the raw log, to hold more than ``threshold`` events.
+
+    Only the sampled rows are parsed. At most ``MAX_HOT_ORDERS`` keys, the
+    heaviest, are returned, which bounds what is broadcast; which path an
+    order takes never changes its outcomes, only how they are computed.
+    """
+    sample = events.sample(fraction=fraction, seed=17) if fraction < 1.0 else events
+    counts = parsed_events(sample, kinds).groupBy("_wkey").agg(F.count(F.lit(1)).alias("_n"))
+    heavy = counts.where(F.col("_n") * (1.0 / fraction) > threshold)
+    top = heavy.orderBy(F.col("_n").desc(), F.col("_wkey")).limit(MAX_HOT_ORDERS)
+    return [r["_wkey"] for r in top.collect()]
+
+
+def replay(
+    events: DataFrame,
+    escrows: DataFrame,
+    kinds: tuple[str, ...] = KINDS,
+    hot_keys: list[int] | None = None,
+) -> DataFrame:
+    """One outcome row per distinct event ``seq`` of the given kinds.
+
+    Columns: seq, order_id, kind, state_before, state_after, error, plus ts
+    and address for callers that build on accepted events. Orders listed in
+    ``hot_keys`` (see ``hot_orders``) take the aggregate path; all others
+    the window path.
+    """
+    # Copies are dropped first, with a map-side partial aggregate, so even a
+    # heavily repeated event is collapsed before any shuffle. One further
+    # shuffle of the events, on ``_wkey``, then serves both the join with the
+    # escrows and the per-order windows.
+    ev = parsed_events(events, kinds).dropDuplicates(["_wkey", "seq"])
+    states = escrows.select(F.col("order_id").alias("_wkey"), F.col("buyer"), F.col("state").alias("_start"))
+    if not hot_keys:
+        return _window_path(ev, states)
+    hot = ev.sparkSession.createDataFrame([(int(k),) for k in hot_keys], "_wkey bigint")
+    normal = _window_path(ev.join(F.broadcast(hot), "_wkey", "left_anti"), states)
+    heavy = _aggregate_path(
+        ev.join(F.broadcast(hot), "_wkey", "left_semi"), states.join(F.broadcast(hot), "_wkey", "left_semi")
+    )
+    return normal.unionByName(heavy)
+
+
 def outcomes_only(replayed: DataFrame) -> DataFrame:
     return replayed.select(*OUTCOME_COLUMNS)
 

@@ -24,7 +24,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def replayed(spark: SparkSession, root: str, kinds: tuple[str, ...] = L.KINDS) -> DataFrame:
-    return L.replay(_t(spark, root, "lifecycle_events"), _t(spark, root, "escrows"), kinds)
+    """The replay, with orders found to hold very many events folded by aggregates."""
+    events = _t(spark, root, "lifecycle_events")
+    return L.replay(events, _t(spark, root, "escrows"), kinds, hot_keys=L.hot_orders(events, kinds))
 
 
 def run_replay(
@@ -32,7 +34,7 @@ def run_replay(
 ) -> DataFrame:
     """Replay events of ``kinds``, write new escrows (and orders) below ``target``, return outcomes."""
     shop = load_shop(spark, root)
-    out = cut_lineage(L.replay(_t(spark, root, "lifecycle_events"), shop.escrows, kinds))
+    out = cut_lineage(replayed(spark, root, kinds))
     finals = L.final_states(out)
     updated = shop.with_tables(
         escrows=L.apply_to_escrows(shop.escrows, finals), orders=L.apply_to_orders(shop.orders, finals)

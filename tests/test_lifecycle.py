@@ -134,3 +134,12 @@ def test_courier_handover_times_match_model(spark, odd_root):
         assert got[c]["deliveries"] == len(hs)
         assert abs(got[c]["avg_hours"] - sum(hs) / len(hs)) < 1e-9
         assert abs(got[c]["max_hours"] - max(hs)) < 1e-9
+
+
+def test_hot_orders_take_the_aggregate_path_with_equal_outcomes(spark, odd_root):
+    events = read_table(spark, odd_root, "lifecycle_events")
+    escrows = read_table(spark, odd_root, "escrows")
+    hot = L.hot_orders(events, threshold=2, fraction=1.0)
+    assert len(hot) > 10
+    want, _ = _model(spark, odd_root)
+    assert _rows(L.outcomes_only(L.replay(events, escrows, hot_keys=hot))) == want
