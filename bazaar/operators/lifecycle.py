@@ -318,7 +318,8 @@ def wallet_activity(events: DataFrame) -> DataFrame:
     """Per lower-cased sender wallet: events by kind and distinct orders named by valid ids."""
     ev = events.dropDuplicates(["seq"])
     idv = J.field(J.parse_body(F.col("body")), "id")
-    order_id = F.when(J.is_positive_integer(idv), J.as_long(idv))
+    # Ids beyond the long range still count as distinct orders, so compare them as decimals.
+    order_id = F.when(J.is_positive_integer(idv), F.try_variant_get(idv, "$", "decimal(38,0)"))
     return ev.groupBy(F.lower("sender").alias("wallet")).agg(
         F.count(F.when(F.col("kind") == PAY, 1)).cast("bigint").alias("pay_events"),
         F.count(F.when(F.col("kind") == PICK_UP, 1)).cast("bigint").alias("pickup_events"),

@@ -43,9 +43,9 @@ def check(body: str, prices: dict[int, decimal.Decimal]):
             return f"Product id is missing for request number {i}.", None, None
         if "quantity" not in it:
             return f"Product quantity is missing for request number {i}.", None, None
-        if not _positive_int(it["id"]) or it["id"] >= 2**63:
+        if not _positive_int(it["id"]):
             return f"Invalid product id for request number {i}.", None, None
-        if not _positive_int(it["quantity"]) or it["quantity"] >= 2**63:
+        if not _positive_int(it["quantity"]):
             return f"Invalid product quantity for request number {i}.", None, None
         if it["id"] not in prices:
             return f"Invalid product for request number {i}.", None, None
