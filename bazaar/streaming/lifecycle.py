@@ -106,7 +106,7 @@ class LifecycleBatches:
         ).select("seq")
         kept = events.join(on_time, "seq", "left_semi")
         state = self.state_before(store, batch_id)
-        out = L.replay(kept, state, hot_keys=L.hot_orders(kept)).persist()
+        out = L.replay(kept, state, hot_keys=L.hot_orders(events)).persist()
         changes = L.escrow_changes(L.final_states(out)).withColumn("touched", F.lit(True))
         store.write(L.outcomes_only(out), "outcomes", batch_id)
         store.write(changes, "changes", batch_id)
