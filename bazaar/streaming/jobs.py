@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.time import to_hour
 from bazaar.plans.intake import owner_wallet
 from bazaar.session import fresh_dir
-from bazaar.sources import reports
+from bazaar.operators import sales
 from bazaar.sources.tables import SCHEMAS, read_table, stream_path
 from bazaar.streaming import lifecycle as LS
 from bazaar.streaming.batch_jobs import CatalogUploadBatches, OrderIntakeBatches, SignupBatches
@@ -58,7 +58,12 @@ def backlog_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def product_statistics_stream(spark: SparkSession, root: str) -> DataFrame:
     out = _run_lifecycle(spark, root, with_report=True)
-    return reports.read_product_report(spark, VersionedStore(spark, out).path("product_report"))
+    latest = VersionedStore(spark, out).latest("product_report")
+    if latest is None:
+        return sales.product_statistics(
+            _t(spark, root, "products"), _t(spark, root, "order_lines"), _t(spark, root, "shop_orders")
+        )
+    return latest
 
 
 # --- order placement, catalog upload, sign-ups and hourly order totals ------

@@ -11,8 +11,9 @@ Events are read as a file stream. Each micro-batch:
 3. replays the remaining events with the batch replay, starting from the
    escrow states the previous batch left;
 4. writes the outcomes, the state of the orders it changed, the carried
-   maximum and the escrow counts per state as version ``v=<batch id>`` of
-   their folders.
+   maximum, the escrow counts per state and (when asked) the product report
+   with the statuses reached as version ``v=<batch id>`` of their folders;
+   the latest version of the report is the current one.
 
 The per-order state is the stored escrows overlaid with the latest change of
 each order, so a batch writes only what it changed; the counts per state are
@@ -35,7 +36,6 @@ from bazaar.operators import lifecycle as L
 from bazaar.operators import sales
 from bazaar.operators.ordered import prior_max
 from bazaar.operators.table_ops import update_by_key
-from bazaar.sources import reports
 from bazaar.sources.tables import LIFECYCLE_EVENTS
 from bazaar.streaming.store import VersionedStore
 
@@ -137,7 +137,7 @@ class LifecycleBatches:
         if self.orders is not None and self.products is not None and self.order_lines is not None:
             now = update_by_key(state, changes, "order_id")
             report = sales.product_statistics(self.products, self.order_lines, statuses(self.orders, now))
-            reports.write_product_report(report, store.path("product_report"))
+            store.write(report, "product_report", batch_id)
 
 
 def state_counts(escrows: DataFrame) -> DataFrame:
