@@ -8,16 +8,25 @@ job never overwrites a path it is reading.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints on this session."""
+    """The shared folder configured for checkpoints on this session.
+
+    A cluster must name one in ``spark.checkpoint.dir``. Only a local-mode
+    session (one machine, so every task sees its disk) without one gets a
+    new temporary folder, recorded on the session for later calls.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="bazaar-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
