@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.operators import baskets, customers, integrity, settlement
 from bazaar.operators import catalog_views

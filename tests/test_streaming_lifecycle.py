@@ -2,7 +2,6 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
 
 from bazaar.operators import lifecycle as L
 from bazaar.plans import lifecycle as jobs
