@@ -44,38 +44,47 @@ def run_replay(
 
 
 def lifecycle_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of the whole event log; writes new escrows and orders and returns one outcome per event."""
     return run_replay(spark, root, fresh_dir(spark, "lifecycle-replay"))
 
 
 def pay_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of payment events only; writes the new escrows."""
     return run_replay(spark, root, fresh_dir(spark, "payments"), (L.PAY,), write_orders=False)
 
 
 def pick_up_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of pickup events only; writes new escrows and orders."""
     return run_replay(spark, root, fresh_dir(spark, "pickups"), (L.PICK_UP,))
 
 
 def confirm_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of confirmation events only; writes new escrows and orders."""
     return run_replay(spark, root, fresh_dir(spark, "confirmations"), (L.CONFIRM,))
 
 
 def update_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with statuses following the escrow states the replay reaches."""
     return L.apply_to_orders(_t(spark, root, "shop_orders"), L.final_states(replayed(spark, root)))
 
 
 def event_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed events per kind and outcome message."""
     return L.event_outcome_summary(replayed(spark, root))
 
 
 def delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, when payment, pickup and confirmation were accepted, and hours from payment to pickup."""
     return L.delivery_times(replayed(spark, root))
 
 
 def wallet_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle events per wallet by kind, and the distinct orders they name."""
     return L.wallet_activity(_t(spark, root, "lifecycle_events"))
 
 
 def buyer_wallet_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and confirmations sent from a wallet other than the order's buyer."""
     return L.buyer_wallet_mismatch(_t(spark, root, "lifecycle_events"), _t(spark, root, "escrows"))
 
 
@@ -90,6 +99,7 @@ def late_events(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
 
 
 def late_lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events stamped more than an hour before an earlier-arriving event."""
     return late_events(_t(spark, root, "lifecycle_events"))
 
 

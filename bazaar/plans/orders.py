@@ -19,38 +19,47 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def settle_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Payout of every closed escrow: owner's 80% rounded down, the courier the rest."""
     return settlement.settle_orders(_t(spark, root, "escrows"))
 
 
 def escrow_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Money legs of the escrows: buyer to escrow once paid; escrow to owner and courier once closed."""
     return settlement.escrow_ledger(_t(spark, root, "escrows"))
 
 
 def courier_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier wallet: orders in transit, orders delivered and the courier share earned."""
     return settlement.courier_earnings(_t(spark, root, "escrows"))
 
 
 def owner_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Owner and courier payouts of closed escrows by month of ordering."""
     return settlement.owner_revenue_by_month(_t(spark, root, "escrows"), _t(spark, root, "shop_orders"))
 
 
 def delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders waiting for pickup (status CREATED), paid or not."""
     return settlement.delivery_backlog(_t(spark, root, "shop_orders"))
 
 
 def backlog_aging(spark: SparkSession, root: str) -> DataFrame:
+    """The pickup backlog by waiting time bucket and paid flag."""
     return settlement.backlog_aging(_t(spark, root, "shop_orders"), _t(spark, root, "escrows"))
 
 
 def pending_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    """Picked-up orders still waiting for the buyer's confirmation."""
     return settlement.pending_confirmations(_t(spark, root, "escrows"), _t(spark, root, "shop_orders"))
 
 
 def unpaid_amount_by_buyer(spark: SparkSession, root: str) -> DataFrame:
+    """What each buyer wallet owes for escrows not yet paid."""
     return settlement.unpaid_amount_by_buyer(_t(spark, root, "escrows"))
 
 
 def order_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and their value per (order status, escrow state)."""
     return settlement.order_funnel(_t(spark, root, "shop_orders"), _t(spark, root, "escrows"))
 
 
@@ -58,36 +67,44 @@ def order_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, completed orders, spend, first and last order time."""
     return customers.customer_order_summary(_t(spark, root, "shop_orders"))
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred customers who spent most on completed orders."""
     return customers.top_customers_by_spend(_t(spark, root, "shop_orders"))
 
 
 def repeat_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first order: customers, and those who ordered again in a later month."""
     return customers.repeat_customer_cohorts(_t(spark, root, "shop_orders"))
 
 
 def average_order_value_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Order count, value and average order value per month."""
     return customers.average_order_value_by_month(_t(spark, root, "shop_orders"))
 
 
 def reseller_share_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each product's units that went to the single largest buyer."""
     return customers.reseller_share_by_product(_t(spark, root, "shop_orders"), _t(spark, root, "order_lines"))
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per product (counted exactly, see the operator)."""
     return customers.approx_distinct_buyers_per_product(
         _t(spark, root, "shop_orders"), _t(spark, root, "order_lines")
     )
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ordering customers per month, from a HyperLogLog++ sketch."""
     return customers.approx_distinct_customers_by_month(_t(spark, root, "shop_orders"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile order value per month, from a quantile sketch."""
     return customers.approx_order_value_quantiles(_t(spark, root, "shop_orders"))
 
 
@@ -95,16 +112,19 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred product pairs found together in the most orders, exactly."""
     return baskets.basket_pairs(_t(spark, root, "order_lines"))
 
 
 def category_co_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of categories bought together in completed orders."""
     return baskets.category_co_purchase(
         _t(spark, root, "order_lines"), _t(spark, root, "shop_orders"), _t(spark, root, "product_categories")
     )
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least 1% of all order lines, with their share."""
     return baskets.heavy_hitter_products(_t(spark, root, "order_lines"))
 
 
@@ -112,26 +132,31 @@ def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_escrow_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status and escrow disagree, or that lack one side."""
     return integrity.status_escrow_mismatch(_t(spark, root, "shop_orders"), _t(spark, root, "escrows"))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines pointing at a missing order or product."""
     return integrity.orphan_order_lines(
         _t(spark, root, "order_lines"), _t(spark, root, "shop_orders"), _t(spark, root, "products")
     )
 
 
 def order_total_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total differs from their lines at today's prices."""
     return integrity.order_total_drift(
         _t(spark, root, "shop_orders"), _t(spark, root, "order_lines"), _t(spark, root, "products")
     )
 
 
 def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(order, product) pairs stored on more than one line."""
     return integrity.duplicate_order_lines(_t(spark, root, "order_lines"))
 
 
 def orders_of_deleted_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose email matches no current account."""
     return integrity.orders_of_deleted_accounts(_t(spark, root, "shop_orders"), _t(spark, root, "accounts"))
 
 
@@ -145,6 +170,7 @@ BUSIEST_BUYER = "bulk.reseller@wholesale.test"
 def product_search(
     spark: SparkSession, root: str, name: str | None = SEARCH_NAME_TERM, category: str | None = SEARCH_CATEGORY_TERM
 ) -> DataFrame:
+    """Catalog search: products matching a name and a category substring, with all their categories."""
     return catalog_views.search_products(
         _t(spark, root, "products"),
         _t(spark, root, "categories"),
@@ -157,6 +183,7 @@ def product_search(
 def category_search(
     spark: SparkSession, root: str, name: str | None = SEARCH_NAME_TERM, category: str | None = SEARCH_CATEGORY_TERM
 ) -> DataFrame:
+    """Category search: distinct categories of the matching product-category pairs."""
     return catalog_views.search_categories(
         _t(spark, root, "products"),
         _t(spark, root, "categories"),
@@ -167,6 +194,7 @@ def category_search(
 
 
 def order_history(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
+    """Every order (or one customer's) with its lines, their categories and current prices."""
     return catalog_views.order_history(
         _t(spark, root, "shop_orders"),
         _t(spark, root, "order_lines"),
@@ -178,6 +206,7 @@ def order_history(spark: SparkSession, root: str, email: str | None = None) -> D
 
 
 def order_history_for_customer(spark: SparkSession, root: str, email: str = BUSIEST_BUYER) -> DataFrame:
+    """One customer's order history, matched by email ignoring case."""
     return order_history(spark, root, email)
 
 

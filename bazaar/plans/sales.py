@@ -97,12 +97,14 @@ def owner_report_entry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sales_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sold and waiting units per product."""
     return sales.product_sales_by_day(
         _t(spark, root, "products"), _t(spark, root, "order_lines"), _t(spark, root, "shop_orders")
     )
 
 
 def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly units and revenue at current prices per category, complete orders only."""
     return sales.category_sales_by_month(
         _t(spark, root, "categories"),
         _t(spark, root, "product_categories"),
@@ -113,6 +115,7 @@ def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products of each category."""
     return sales.top_products_per_category(
         _t(spark, root, "categories"),
         _t(spark, root, "product_categories"),
@@ -123,16 +126,19 @@ def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_band_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold, revenue and products sold per price band."""
     return sales.price_band_sales(
         _t(spark, root, "products"), _t(spark, root, "order_lines"), _t(spark, root, "shop_orders")
     )
 
 
 def products_never_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog products on no order line."""
     return sales.products_never_ordered(_t(spark, root, "products"), _t(spark, root, "order_lines"))
 
 
 def categories_without_products(spark: SparkSession, root: str) -> DataFrame:
+    """Categories with no link to an existing product."""
     return sales.categories_without_products(
         _t(spark, root, "categories"), _t(spark, root, "product_categories"), _t(spark, root, "products")
     )
@@ -146,6 +152,7 @@ def products_in_category(spark: SparkSession, root: str, category_id: int = 1) -
 
 
 def unlinked_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with no link to an existing category."""
     return sales.unlinked_products(
         _t(spark, root, "products"), _t(spark, root, "product_categories"), _t(spark, root, "categories")
     )
