@@ -19,9 +19,6 @@ accepted payment per order, with a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,35 +31,49 @@ MSG_INSUFFICIENT = "Insufficient funds."
 _FOLD_SCHEMA = "seq bigint, fold_error string, accepted boolean"
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    wallet = None
-    balance = 0
-    paid: set[int] = set()
-    for pdf in batches:
-        errors, accepted = [], []
-        for row in pdf.itertuples(index=False):
-            if row.wallet != wallet:
-                wallet, balance, paid = row.wallet, int(row.balance), set()
-            state = L.PAID if row.order_id in paid else row.start
-            err = None
-            if balance < row.amount:
-                err = MSG_INSUFFICIENT
-            elif not row.buyer_ok:
-                err = L.MSG_WRONG_WALLET
-            elif state == L.PAID:
-                err = L.MSG_ALREADY_PAID
-            elif state in (L.DELIVERED, L.CLOSED):
-                err = L.MSG_TOO_LATE
-            if err is None:
-                balance -= int(row.amount)
-            if row.buyer_ok and (err is None or state == L.PAID):
-                if pd.notna(row.next_seq):
-                    paid.add(row.order_id)
-                else:
-                    paid.discard(row.order_id)
-            errors.append(err)
-            accepted.append(err is None)
-        yield pd.DataFrame({"seq": pdf["seq"], "fold_error": errors, "accepted": accepted})
+def _make_fold():
+    """The per-wallet fold, built as a closure over plain constants.
+
+    Spark ships the closure to the Python workers by value, so the workers
+    need pandas but not this package.
+    """
+    paid_state, delivered, closed = L.PAID, L.DELIVERED, L.CLOSED
+    msg_funds, msg_wallet = MSG_INSUFFICIENT, L.MSG_WRONG_WALLET
+    msg_paid, msg_late = L.MSG_ALREADY_PAID, L.MSG_TOO_LATE
+
+    def fold(batches):
+        import pandas
+
+        wallet = None
+        balance = 0
+        paid = set()
+        for pdf in batches:
+            errors, accepted = [], []
+            for row in pdf.itertuples(index=False):
+                if row.wallet != wallet:
+                    wallet, balance, paid = row.wallet, int(row.balance), set()
+                state = paid_state if row.order_id in paid else row.start
+                err = None
+                if balance < row.amount:
+                    err = msg_funds
+                elif not row.buyer_ok:
+                    err = msg_wallet
+                elif state == paid_state:
+                    err = msg_paid
+                elif state in (delivered, closed):
+                    err = msg_late
+                if err is None:
+                    balance -= int(row.amount)
+                if row.buyer_ok and (err is None or state == paid_state):
+                    if pandas.notna(row.next_seq):
+                        paid.add(row.order_id)
+                    else:
+                        paid.discard(row.order_id)
+                errors.append(err)
+                accepted.append(err is None)
+            yield pandas.DataFrame({"seq": pdf["seq"], "fold_error": errors, "accepted": accepted})
+
+    return fold
 
 
 def replay_payments_with_funds(events: DataFrame, escrows: DataFrame, balances: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def replay_payments_with_funds(events: DataFrame, escrows: DataFrame, balances:
     folded = (
         fold_input.repartition("wallet")
         .sortWithinPartitions("wallet", "seq")
-        .mapInPandas(_fold, _FOLD_SCHEMA)
+        .mapInPandas(_make_fold(), _FOLD_SCHEMA)
     )
     paid_at = (
         folded.where("accepted")
