@@ -65,3 +65,17 @@ def test_replay_shuffles_events_once_by_order(spark, small_root):
     # De-duplication, then one exchange for the events and one for the escrows on the order key.
     assert text.count("hashpartitioning(") == 3
     assert text.count("hashpartitioning(_wkey") == 3
+
+
+def test_funded_replay_runs_python_once_per_partition(spark, small_root):
+    """The wallet fold is the only Python step, and it is a batched mapInPandas."""
+    from bazaar.operators.funds import replay_payments_with_funds
+    from bazaar.sources.tables import read_table
+
+    # Made-up balances: every buyer wallet holds 100.
+    escrows = read_table(spark, small_root, "escrows")
+    balances = escrows.selectExpr("lower(buyer) AS wallet", "CAST(100 AS BIGINT) AS balance").distinct()
+    text = plan_text(replay_payments_with_funds(read_table(spark, small_root, "lifecycle_events"), escrows, balances))
+    assert text.count("MapInPandas") >= 1
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text
