@@ -39,6 +39,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+_stages: set[str] = set()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet below the shared folder and read it back.
 
@@ -47,7 +50,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     instead of recomputing the chain. A written table is computed in a single
     pass, whereas an RDD checkpoint computes its input a second time to save it.
     """
+    return stage(df)[0]
+
+
+def stage(df: DataFrame) -> tuple[DataFrame, str]:
+    """As :func:`cut_lineage`, with the folder, so that :func:`drop_stage` can remove it once nothing reads it."""
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _stages.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`stage` wrote in this run; any other path is refused."""
+    if path not in _stages:
+        raise ValueError(f"not a stage of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _stages.discard(path)
