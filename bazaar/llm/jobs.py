@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.toxicity import score_toxicity
 
 
@@ -14,3 +15,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.9 or more."""
+    return near_vectors(_table(spark, root, "embeddings"), 0.9)
