@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm.near_vectors import near_vectors
+from bazaar.llm.shingle_join import similar_texts
 from bazaar.llm.toxicity import score_toxicity
 
 
@@ -20,3 +21,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.9 or more."""
     return near_vectors(_table(spark, root, "embeddings"), 0.9)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return similar_texts(_table(spark, root, "documents"), size=3, threshold=0.9)
