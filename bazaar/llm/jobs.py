@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm.near_vectors import near_vectors
+from bazaar.llm.packing import pack_pieces, token_pieces
 from bazaar.llm.shingle_join import similar_texts
 from bazaar.llm.toxicity import score_toxicity
+from bazaar.llm.token_ids import read_ranks
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def token_ranks(folder: str | None = None) -> bytes:
+    """Ranks of the 50,000-token byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return read_ranks(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
@@ -26,3 +35,8 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     return similar_texts(_table(spark, root, "documents"), size=3, threshold=0.9)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return pack_pieces(token_pieces(_table(spark, root, "documents"), token_ranks(), 2048), 2048)
