@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.packing import pack_pieces, token_pieces
+from bazaar.llm.quality import score_quality
 from bazaar.llm.shingle_join import similar_texts
 from bazaar.llm.toxicity import score_toxicity
 from bazaar.llm.token_ids import read_ranks
@@ -40,3 +41,8 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_pieces(token_pieces(_table(spark, root, "documents"), token_ranks(), 2048), 2048)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document."""
+    return score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
