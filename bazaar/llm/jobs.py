@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bazaar.llm.archive import read_archive, write_archive
+from bazaar.llm.decontamination import benchmark_overlaps
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.packing import pack_pieces, token_pieces
 from bazaar.llm.quality import score_quality
+from bazaar.llm.sharding import deal_to_shards
 from bazaar.llm.shingle_join import similar_texts
 from bazaar.llm.toxicity import score_toxicity
 from bazaar.llm.token_ids import read_ranks
+from bazaar.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +51,21 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document."""
     return score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt to 40 shards."""
+    return deal_to_shards(_table(spark, root, "documents"), 40)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to a new archive and read back: how each one is stored."""
+    folder = fresh_dir(spark, "archive")
+    write_archive(_table(spark, root, "pages"), folder)
+    records = read_archive(spark, folder)
+    return records.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """All documents that hold benchmark passages."""
+    return benchmark_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
