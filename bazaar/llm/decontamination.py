@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.text_arrays import LOWER, mix, slices, span_hashes, utf8, word_spans
+from bazaar.llm.text_arrays import mix, slices, span_hashes, utf8, word_spans
 
 # Words of a window that each mask looks at (1) and ignores (0).
 MASKS = ("111010010111", "110110101101", "101101110011", "111111110000", "000011111111")
@@ -33,9 +33,8 @@ _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (letters and digits, A-Z lower-cased), and where each text's words start."""
+    """Hashes of all words (letters and digits), and where each text's words start."""
     data, offsets = utf8(column)
-    data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, _BETWEEN)
     return span_hashes(data, starts, ends), first
 
@@ -125,11 +124,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pair. An overlap is a stretch of ``RUN`` words, of which at least ``EQUAL``
     agree; items of ``SHORTEST`` to ``SPAN`` - 1 words must stand there as a
     whole, and shorter ones are not searched for. Null and empty texts match
-    nothing. The benchmark is sent to the tasks in blocks of bounded size, each
+    nothing, and case is ignored. The benchmark is sent to the tasks in blocks of bounded size, each
     searched for in all documents.
     """
     spark = docs.sparkSession
-    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text")
+    items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", F.lower("text").alias("text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // BLOCK_BYTES))
     doc_type, item_type = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
@@ -152,6 +151,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                             ["doc_id", "item_id", "first_word", "last_word", "equal_words"],
                         )
 
-        return docs.select("doc_id", "text").mapInArrow(run, schema)
+        return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(run, schema)
 
     return reduce(DataFrame.union, [search(block) for block in range(blocks)])
