@@ -55,9 +55,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
         F.concat(F.lit("Content-Length: "), "bytes"),
     )
     joined.select(lines.alias("value")).write.option("lineSep", _EMPTY_LINE).option("compression", "gzip").text(f"{folder}/headers")
-    stored = first.select(F.col("first").alias("page_id"), "digest")
-    payloads = pages.select("page_id", payload.alias("payload")).join(stored, "page_id").dropDuplicates(["digest"])
-    payloads.select("digest", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
+    payloads = pages.select(F.sha2(payload, 256).alias("digest"), payload.alias("payload")).dropDuplicates(["digest"])
+    payloads.write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
