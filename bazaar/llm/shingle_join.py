@@ -159,7 +159,8 @@ def _link_families(docs: DataFrame, family: DataFrame, size: int, threshold: flo
                 sets = [s.view(np.int64) for s in shingle_sets(piece.column("text"), size)]
                 yield pa.record_batch([piece.column("family"), piece.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["family", "doc_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(family, "doc_id").select("family", "doc_id", "text")
+    # The list of families grows with the corpus, so it is joined by a shuffle at every size.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(family.hint("merge"), "doc_id").select("family", "doc_id", "text")
     sets = cut_lineage(texts.mapInArrow(run, "family long, doc_id long, shingles array<long>"))
     blocks = _blocks(sets)
     links = _compare(_dealt(sets, blocks, "block").withColumn("component", F.col("doc_id")), ["family", "block"], threshold)
