@@ -210,7 +210,7 @@ def price_band_sales(products: DataFrame, order_lines: DataFrame, orders: DataFr
 def products_never_ordered(products: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Catalog products that appear on no order line at all."""
     return products.select("product_id", "name", "price").join(
-        order_lines.select("product_id"), "product_id", "left_anti"
+        order_lines.select("product_id").distinct(), "product_id", "left_anti"
     )
 
 
@@ -222,7 +222,7 @@ def categories_without_products(
         products.select("product_id"), "product_id", "left_semi"
     )
     return categories.select("category_id", "name").join(
-        live_links.select("category_id"), "category_id", "left_anti"
+        live_links.select("category_id").distinct(), "category_id", "left_anti"
     )
 
 
@@ -242,5 +242,5 @@ def unlinked_products(
         categories.select("category_id"), "category_id", "left_semi"
     )
     return products.select("product_id", "name", "price").join(
-        live_links.select("product_id"), "product_id", "left_anti"
+        live_links.select("product_id").distinct(), "product_id", "left_anti"
     )

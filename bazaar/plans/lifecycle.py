@@ -94,7 +94,7 @@ def late_events(events: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     ev = prior_max(ev, "seq", "ts", "max_earlier_ts")
     lag = F.timestamp_diff("SECOND", F.col("ts"), F.col("max_earlier_ts"))
     return ev.select("seq", "ts", "max_earlier_ts", lag.cast("bigint").alias("lag_seconds")).where(
-        F.col("lag_seconds") > late_after_seconds
+        F.col("ts") + F.make_dt_interval(secs=F.lit(late_after_seconds)) < F.col("max_earlier_ts")
     )
 
 

@@ -36,9 +36,11 @@ ACCOUNT_REQUESTS = (
     "seq BIGINT, action STRING, role STRING, forename STRING, surname STRING, "
     "email STRING, password STRING"
 )
+ACTION_LOG = "action_id BIGINT, ts TIMESTAMP_NTZ, email STRING, action STRING"
 BALANCES = "wallet STRING, balance BIGINT"
 
 SCHEMAS = {
+    "action_log": ACTION_LOG,
     "categories": CATEGORIES,
     "products": PRODUCTS,
     "product_categories": PRODUCT_CATEGORIES,

@@ -98,11 +98,11 @@ class SignupBatches:
         requests = batch.dropDuplicates(["seq"])
         if seen is not None:
             requests = requests.join(seen, "seq", "left_anti")
-        requests = cut_lineage(requests)
         earlier = store.all_before("accounts", batch_id)
         taken = A.taken_from_accounts(self.accounts)
         if earlier is not None:
             taken = taken.unionByName(earlier.select(F.lower("email").alias("_taken")))
+        # The checks drop the password; nothing may be written before them.
         checked = cut_lineage(A.signup_checks(A.signups(requests), taken))
         accepted = checked.where(F.col("error").isNull()).select("seq", "email", "forename", "surname", "role")
         base = max_id(self.accounts, "user_id")
@@ -119,4 +119,4 @@ class SignupBatches:
             "rejects",
             batch_id,
         )
-        store.write(requests.select("seq"), "seen", batch_id)
+        store.write(batch.select("seq").distinct(), "seen", batch_id)

@@ -102,7 +102,7 @@ class LifecycleBatches:
         ranked = prior_max(events.select("seq", "ts"), "seq", "ts", "_earlier")
         limit = F.greatest(F.col("_earlier"), naive_literal(carried))
         on_time = ranked.where(
-            limit.isNull() | (F.timestamp_diff("SECOND", F.col("ts"), limit) <= F.lit(self.delay))
+            limit.isNull() | (F.col("ts") + F.make_dt_interval(secs=F.lit(self.delay)) >= limit)
         ).select("seq")
         kept = events.join(on_time, "seq", "left_semi")
         state = self.state_before(store, batch_id)
@@ -110,7 +110,7 @@ class LifecycleBatches:
         changes = L.escrow_changes(L.final_states(out)).withColumn("touched", F.lit(True))
         store.write(L.outcomes_only(out), "outcomes", batch_id)
         store.write(changes, "changes", batch_id)
-        changes = store.at("changes", batch_id)
+        changes = store.at("changes", batch_id, changes.schema)
         batch_max = events.agg(F.max("ts").alias("m")).first()["m"]
         out.unpersist()
         events.unpersist()

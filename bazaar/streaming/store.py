@@ -11,9 +11,9 @@ latest version written by an earlier batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION = "v"
 
@@ -36,10 +36,10 @@ class VersionedStore:
         )
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        """The folder's rows, or None while no batch has written any."""
+        files = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{VERSION}=*/*.parquet")
+        found = files.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(files)
+        return self.spark.read.parquet(self.path(name)) if found else None
 
     def versions_before(self, name: str, batch_id: int) -> DataFrame | None:
         """Rows of every earlier batch, with their version column ``v``."""
@@ -61,9 +61,12 @@ class VersionedStore:
             return None
         return df.where(F.col(VERSION) == prev).drop(VERSION)
 
-    def at(self, name: str, batch_id: int) -> DataFrame:
-        """The version written by batch ``batch_id``."""
-        return self.spark.read.parquet(self.path(name)).where(F.col(VERSION) == batch_id).drop(VERSION)
+    def at(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+        """The version written by batch ``batch_id``; without rows if that batch had none."""
+        df = self._read(name)
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col(VERSION) == batch_id).drop(VERSION)
 
     def everything(self, name: str) -> DataFrame | None:
         df = self._read(name)

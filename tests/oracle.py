@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "categories products product_categories accounts account_roles shop_orders order_lines "
-    "escrows catalog_lines order_requests lifecycle_events account_requests"
+    "escrows catalog_lines order_requests lifecycle_events account_requests action_log"
 ).split()
 
 
