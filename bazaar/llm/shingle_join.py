@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components, join_labels
 from bazaar.llm.text_arrays import LOWER, mix, slices, span_hashes, utf8, word_spans
-from bazaar.session import cut_lineage
+from bazaar.session import cut_lineage, drop_stage, stage
 
 PARTS = 48  # parts of the hash range that are looked at, at most
 SPARE = 3  # parts in which two similar sets agree at least
@@ -136,7 +136,7 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Dat
     reachable by links, itself included). Null texts and texts without words
     have an empty set and link with nothing.
     """
-    sketches = cut_lineage(_sketches(docs, size, threshold))
+    sketches, written = stage(_sketches(docs, size, threshold))
     sets = ["n_shingles", "one", "two"]
     first = sketches.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first"))
     members = cut_lineage(sketches.select("doc_id", *sets).join(first, sets, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
@@ -145,57 +145,64 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Dat
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
     candidates = keys.join(shared, "key").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     family = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    links = _link_families(docs, cut_lineage(family), size, threshold)
+    family = cut_lineage(family.join(members.select("doc_id", "n_shingles"), "doc_id"))
+    drop_stage(docs.sparkSession, written)
+    links = _link_families(docs, family, size, threshold)
     component = connected_components(links).withColumnRenamed("node", "first")
     return members.join(component, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
 def _link_families(docs: DataFrame, family: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Links that connect exactly the similar sets of each family."""
+    """Links that connect exactly the similar sets of each family (doc_id, family, n_shingles).
+
+    Blocks are planned on ids and sizes alone; the sets themselves are moved
+    to the blocks that compare them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
                 sets = [s.view(np.int64) for s in shingle_sets(piece.column("text"), size)]
-                yield pa.record_batch([piece.column("family"), piece.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["family", "doc_id", "shingles"])
+                same = ["family", "blocks", "block", "doc_id"]
+                yield pa.record_batch([*(piece.column(name) for name in same), pa.array(sets, pa.list_(pa.int64()))], [*same, "shingles"])
 
+    planned = cut_lineage(_dealt(family, _blocks(family), "block"))
     # The list of families grows with the corpus, so it is joined by a shuffle at every size.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(family.hint("merge"), "doc_id").select("family", "doc_id", "text")
-    sets = cut_lineage(texts.mapInArrow(run, "family long, doc_id long, shingles array<long>"))
-    blocks = _blocks(sets)
-    links = _compare(_dealt(sets, blocks, "block").withColumn("component", F.col("doc_id")), ["family", "block"], threshold)
-    large = blocks.where("blocks > 1").select("family")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(planned.hint("merge"), "doc_id")
+    texts = texts.select("family", "blocks", "block", "doc_id", "text")
+    sets = cut_lineage(texts.mapInArrow(run, "family long, blocks int, block int, doc_id long, shingles array<long>"))
+    links = _compare(sets.withColumn("component", F.col("doc_id")), ["family", "block"], threshold)
+    large = planned.where("blocks > 1").select("doc_id", "family", "n_shingles")
     if large.isEmpty():
         return links
-    sets = sets.join(large, "family", "left_semi")
+    sets = sets.where("blocks > 1").select("doc_id", "shingles")
     while True:
         component = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-        known = cut_lineage(sets.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        known = cut_lineage(large.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
         heads = known.where("doc_id = component")
-        more = _compare(_dealt(heads, _blocks(heads), "block"), ["family", "block"], threshold)
+        more = _compare(sets.join(_dealt(heads, _blocks(heads), "block"), "doc_id"), ["family", "block"], threshold)
         if more.isEmpty():
             break
         links = links.union(more)
     sizes = known.groupBy("family", "component").agg(F.count("*").alias("sets"))
     bulk = sizes.groupBy("family").agg(F.max_by("component", F.struct("sets", "component")).alias("bulk"))
     apart = known.join(bulk, "family").where("component != bulk").drop("bulk")
-    other_blocks, all_blocks = _blocks(apart), _blocks(known.join(apart.select("family").distinct(), "family", "left_semi"))
+    rows, columns = _blocks(apart), _blocks(known)
     every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    others = _dealt(apart, other_blocks, "row").join(all_blocks, "family").withColumn("column", every("blocks")).drop("blocks")
-    whole = _dealt(known, all_blocks, "column").join(other_blocks, "family").withColumn("row", every("blocks")).drop("blocks")
+    others = _dealt(apart, rows, "row").drop("blocks").join(columns, "family").withColumn("column", every("blocks"))
+    whole = _dealt(known, columns, "column").drop("blocks").join(rows, "family").withColumn("row", every("blocks"))
     crossed = others.unionByName(whole).dropDuplicates(["family", "row", "column", "doc_id"])
-    return links.union(_compare(crossed, ["family", "row", "column"], threshold))
+    return links.union(_compare(sets.join(crossed, "doc_id"), ["family", "row", "column"], threshold))
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
     """How many blocks each family is split into."""
-    weight = F.sum(F.size("shingles") + F.lit(PER_SET))
-    return sets.groupBy("family").agg(F.ceil(weight / BLOCK).cast("int").alias("blocks"))
+    return sets.groupBy("family").agg(F.ceil(F.sum(F.col("n_shingles") + PER_SET) / BLOCK).cast("int").alias("blocks"))
 
 
 def _dealt(sets: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
     """Deal each family's sets to its blocks by a hash of their ids."""
-    return sets.join(blocks, "family").withColumn(name, F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).drop("blocks")
+    return sets.join(blocks, "family").withColumn(name, F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
 
 
 def _compare(sets: DataFrame, block: list[str], threshold: float) -> DataFrame:
