@@ -27,7 +27,7 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each node on a link (columns ``a`` and ``b``, long): ``node`` and ``component``, its smallest reachable node.
+    """For each node linked to another (columns ``a`` and ``b``, long): ``node`` and ``component``, its smallest reachable node.
 
     Alternates two steps until only stars are left: every node hangs its
     larger neighbours on its smallest one, then its smaller neighbours as
