@@ -35,7 +35,7 @@ PARTS = 48  # parts of the hash range that are looked at, at most
 SPARE = 3  # parts in which two similar sets agree at least
 CLASS_RATIO = 1.5  # largest to smallest size of a size class
 BLOCK = 2_000_000  # shingles of a block, counting PER_SET more for each set
-PER_SET = 2_000
+PER_SET = 200
 _FAN_OUT = 8
 _BITS = 2048
 
@@ -260,22 +260,22 @@ def _tree_pairs(sets: list[np.ndarray], sizes: np.ndarray, threshold: float) ->
         maps, marked, small, large = levels[-1]
         at = np.arange(0, len(maps), _FAN_OUT)
         levels.append((np.bitwise_or.reduceat(maps, at), np.minimum.reduceat(marked, at), np.minimum.reduceat(small, at), np.maximum.reduceat(large, at)))
-    row = column = np.zeros(1, np.int64)
+    row = column = np.zeros(1, np.int32)  # the top node with itself
+    steps = np.arange(_FAN_OUT, dtype=np.int32)
     for depth in range(len(levels) - 1, -1, -1):
         maps, marked, small, large = levels[depth]
         kept = []
-        for at in range(0, len(row), 100_000):
-            a, b = row[at : at + 100_000], column[at : at + 100_000]
+        for at in range(0, len(row), 4_000):
+            a, b = row[at : at + 4_000], column[at : at + 4_000]
+            if depth < len(levels) - 1:
+                a, b = (np.broadcast_to(x, (len(a), _FAN_OUT, _FAN_OUT)).ravel() for x in ((a * _FAN_OUT)[:, None, None] + steps[:, None], (b * _FAN_OUT)[:, None, None] + steps))
+                inside = (a <= b) & (b < len(maps))
+                a, b = a[inside], b[inside]
             both = np.bitwise_count(maps[a] & maps[b]).sum(axis=1, dtype=np.int64)
             overlap = np.minimum(large[a] - np.maximum(0, marked[a] - both), large[b] - np.maximum(0, marked[b] - both))
-            kept.append(overlap * (1 + threshold) >= threshold * (small[a] + small[b]) - 1e-9)
-        kept = np.concatenate(kept)
-        row, column = row[kept], column[kept]
-        if depth:
-            steps = np.arange(_FAN_OUT)
-            row, column = (np.broadcast_to(x, (len(row), _FAN_OUT, _FAN_OUT)).ravel() for x in ((row * _FAN_OUT)[:, None, None] + steps[:, None], (column * _FAN_OUT)[:, None, None] + steps))
-            inside = (row <= column) & (column < len(levels[depth - 1][0]))
-            row, column = row[inside], column[inside]
+            enough = overlap * (1 + threshold) >= threshold * (small[a] + small[b]) - 1e-9
+            kept.append(np.stack([a[enough], b[enough]]))
+        row, column = np.concatenate(kept, axis=1) if kept else (row, column)
     once = row < column
-    order = np.lexsort((column[once], row[once]))
+    order = np.argsort(row[once].astype(np.int64) * len(sets) + column[once])
     return row[once][order], column[once][order]
