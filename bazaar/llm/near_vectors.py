@@ -8,8 +8,6 @@ out after a few dimensions, and only the others are summed to the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.labelled import FOLDS, fold, held_out
-from bazaar.llm.text_arrays import SPACE, slices, span_hashes, utf8, word_spans
+from bazaar.llm.text_arrays import slices, span_hashes, utf8, word_spans
 from bazaar.session import cut_lineage
 
 FEATURES = 127
