@@ -3,10 +3,9 @@
 Counting pairs naively emits every pair of items within each order, which is
 quadratic in the size of the largest order. ``basket_pairs`` instead uses the
 a-priori bound: a pair can be in ``t`` orders only if both of its products
-are. Pairs are only formed among products whose order count reaches a
-threshold ``t``; once at least ``k`` such pairs reach ``t`` themselves, the
-top ``k`` are exact. Each order then emits at most ``c * (c - 1) / 2`` pairs
-for a candidate set of ``c`` products, however large the order is.
+are. A first pass over the most ordered products finds ``k`` pairs; the
+``k``-th of them bounds the second pass, which pairs only products that are in
+at least that many orders.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_BROADCAST_CANDIDATES = 200_000
+from bazaar.session import cut_lineage
 
 
-def _pairs_among(baskets: DataFrame, candidates: DataFrame, n_candidates: int) -> DataFrame:
-    keep = F.broadcast(candidates) if n_candidates <= _BROADCAST_CANDIDATES else candidates
-    f = baskets.join(keep, "product_id", "left_semi")
+def _pairs_among(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    f = baskets.join(products.select("product_id"), "product_id", "left_semi")
     a = f.select("order_id", F.col("product_id").alias("product_a"))
     b = f.select("order_id", F.col("product_id").alias("product_b"))
     return (
@@ -39,34 +37,17 @@ def basket_pairs(order_lines: DataFrame, k: int = 100, first_candidates: int = 2
     Repeated lines count once per order; order status does not matter.
     """
     baskets = order_lines.select("order_id", "product_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    support = cut_lineage(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    ranking = [F.col("orders").desc(), F.col("product_a"), F.col("product_b")]
+    most_ordered = support.orderBy(F.col("n").desc(), "product_id").limit(first_candidates)
+    first = _pairs_among(baskets, most_ordered).orderBy(*ranking).limit(k)
+    found, least = first.agg(F.count(F.lit(1)), F.min("orders")).first()
+    bound = least if found == k else 1
+    top = cut_lineage(_pairs_among(baskets, support.where(F.col("n") >= bound)).orderBy(*ranking).limit(k))
+    baskets.unpersist()
+    return top.select(
+        F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank"), "product_a", "product_b", "orders"
     )
-    n_products = support.count()
-    want = first_candidates
-    while True:
-        kth = (
-            support.orderBy(F.col("n").desc(), F.col("product_id").asc())
-            .limit(want)
-            .agg(F.min("n").alias("t"))
-            .first()["t"]
-        )
-        threshold = int(kth) if kth is not None else 0
-        candidates = support.where(F.col("n") >= threshold).select("product_id")
-        n_candidates = candidates.count()
-        pairs = _pairs_among(baskets, candidates, n_candidates)
-        if n_candidates >= n_products:
-            result = pairs
-            break
-        strong = pairs.where(F.col("orders") >= threshold).persist(StorageLevel.MEMORY_AND_DISK)
-        if strong.count() >= k:
-            result = strong
-            break
-        strong.unpersist()
-        want *= 4
-    top = result.orderBy(F.col("orders").desc(), F.col("product_a"), F.col("product_b")).limit(k)
-    w = Window.orderBy(F.col("orders").desc(), F.col("product_a"), F.col("product_b"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_a", "product_b", "orders")
 
 
 def category_co_purchase(

@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 from bazaar.functions import json as J
 from bazaar.functions.predicates import is_address, same_wallet
 from bazaar.operators.table_ops import update_by_key
+from bazaar.session import cut_lineage
 
 PAY, PICK_UP, CONFIRM = "PAY", "PICK_UP", "CONFIRM"
 KINDS = (PAY, PICK_UP, CONFIRM)
@@ -113,7 +114,6 @@ def _next_state(kind: Column) -> Column:
 
 HOT_ORDER_EVENTS = 200_000  # events of one order above which it takes the aggregate path
 HOT_SAMPLE_FRACTION = 0.01  # share of raw events sampled to find hot orders
-MAX_HOT_ORDERS = 10_000  # the heaviest orders that take the aggregate path; the rest use windows
 
 
 def _flags():
@@ -205,44 +205,41 @@ def _aggregate_path(ev: DataFrame, states: DataFrame) -> DataFrame:
     Each minimum is a partial (map-side) aggregate, so an order holding a
     large share of the log is folded by every task that reads it instead of
     landing in one window partition. The per-order tables have one row per
-    hot order and are broadcast back.
+    hot order; their measured size decides how they are joined back.
     """
-    known = _with_states(ev, F.broadcast(states))
+    known = _with_states(ev, states)
     seq, start = F.col("seq"), F.col("_start")
     pay_ok, pick_ok, confirm_ok = _flags()
     valid = known.where(F.col("_base_error").isNull())
     p_tab = valid.groupBy("_wkey", "_start").agg(F.min(F.when(pay_ok, seq)).alias("_pm"))
     p_tab = p_tab.select("_wkey", _step_columns(start, F.col("_pm"), None, None)[0].alias("_p"))
-    with_p = valid.join(F.broadcast(p_tab), "_wkey")
+    with_p = valid.join(p_tab, "_wkey")
     u_tab = with_p.groupBy("_wkey", "_start").agg(F.min(F.when(pick_ok & (seq > F.col("_p")), seq)).alias("_um"))
     u_tab = u_tab.select("_wkey", _step_columns(start, None, F.col("_um"), None)[1].alias("_u"))
-    with_u = valid.join(F.broadcast(u_tab), "_wkey")
+    with_u = valid.join(u_tab, "_wkey")
     c_tab = with_u.groupBy("_wkey", "_start").agg(F.min(F.when(confirm_ok & (seq > F.col("_u")), seq)).alias("_cm"))
     c_tab = c_tab.select("_wkey", _step_columns(start, None, None, F.col("_cm"))[2].alias("_c"))
     steps_tab = p_tab.join(u_tab, "_wkey").join(c_tab, "_wkey")
-    return _outcomes(known.join(F.broadcast(steps_tab), "_wkey", "left"))
+    return _outcomes(known.join(steps_tab, "_wkey", "left"))
 
 
 def hot_orders(events: DataFrame, kinds: tuple[str, ...] = KINDS, threshold: int = HOT_ORDER_EVENTS,
-               fraction: float = HOT_SAMPLE_FRACTION) -> list[int]:
+               fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
     """Order keys estimated, from a sample of the raw log, to hold more than ``threshold`` events.
 
-    Only the sampled rows are parsed. At most ``MAX_HOT_ORDERS`` keys, the
-    heaviest, are returned, which bounds what is broadcast; which path an
-    order takes never changes its outcomes, only how they are computed.
+    Only the sampled rows are parsed. Which path an order takes never changes
+    its outcomes, only how they are computed.
     """
     sample = events.sample(fraction=fraction, seed=17) if fraction < 1.0 else events
     counts = parsed_events(sample, kinds).groupBy("_wkey").agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") * (1.0 / fraction) > threshold)
-    top = heavy.orderBy(F.col("_n").desc(), F.col("_wkey")).limit(MAX_HOT_ORDERS)
-    return [r["_wkey"] for r in top.collect()]
+    return cut_lineage(counts.where(F.col("_n") * (1.0 / fraction) > threshold).select("_wkey"))
 
 
 def replay(
     events: DataFrame,
     escrows: DataFrame,
     kinds: tuple[str, ...] = KINDS,
-    hot_keys: list[int] | None = None,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """One outcome row per distinct event ``seq`` of the given kinds.
 
@@ -257,13 +254,10 @@ def replay(
     # escrows and the per-order windows.
     ev = parsed_events(events, kinds).dropDuplicates(["_wkey", "seq"])
     states = escrows.select(F.col("order_id").alias("_wkey"), F.col("buyer"), F.col("state").alias("_start"))
-    if not hot_keys:
+    if hot_keys is None or hot_keys.isEmpty():
         return _window_path(ev, states)
-    hot = ev.sparkSession.createDataFrame([(int(k),) for k in hot_keys], "_wkey bigint")
-    normal = _window_path(ev.join(F.broadcast(hot), "_wkey", "left_anti"), states)
-    heavy = _aggregate_path(
-        ev.join(F.broadcast(hot), "_wkey", "left_semi"), states.join(F.broadcast(hot), "_wkey", "left_semi")
-    )
+    normal = _window_path(ev.join(hot_keys, "_wkey", "left_anti"), states)
+    heavy = _aggregate_path(ev.join(hot_keys, "_wkey", "left_semi"), states.join(hot_keys, "_wkey", "left_semi"))
     return normal.unionByName(heavy)
 
 

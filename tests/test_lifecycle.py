@@ -140,6 +140,6 @@ def test_hot_orders_take_the_aggregate_path_with_equal_outcomes(spark, odd_root)
     events = read_table(spark, odd_root, "lifecycle_events")
     escrows = read_table(spark, odd_root, "escrows")
     hot = L.hot_orders(events, threshold=2, fraction=1.0)
-    assert len(hot) > 10
+    assert hot.count() > 10
     want, _ = _model(spark, odd_root)
     assert _rows(L.outcomes_only(L.replay(events, escrows, hot_keys=hot))) == want
