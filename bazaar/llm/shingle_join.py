@@ -3,9 +3,11 @@
 1. Every text becomes the set of its distinct shingles. Equal sets are
    grouped and go on as one.
 2. Two sets that reach the threshold differ in few shingles. The hash range
-   is cut into more parts than they can differ in, so some part holds the same
-   shingles in both. Sets that share a part are candidates; candidates that
-   hang together form a family.
+   is cut into more parts than they can differ in, so several parts hold the
+   same shingles in both. A set may therefore ignore its most frequent parts,
+   such as those of a common passage: one of the rarer ones still agrees. Sets
+   that share a part are candidates; candidates that hang together form a
+   family. Large families are split again by other parts.
 3. Within a family, a signature tree holds for each node the OR of the token
    bitmaps below it and the range of set sizes. Pairs of nodes are visited from
    the top; a pair whose largest possible overlap is too small is dropped with
@@ -24,15 +26,16 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components, join_labels
 from bazaar.llm.text_arrays import LOWER, mix, slices, span_hashes, utf8, word_spans
 from bazaar.session import cut_lineage, drop_stage, stage
 
-PARTS = 48  # parts of the hash range that are looked at, at most
-SPARE = 3  # parts in which two similar sets agree at least
+PARTS = 64  # parts of the hash range that are looked at, at most
+SPARE = 6  # parts in which two similar sets agree at least, if all are looked at
+AGREE = 4  # parts in which they agree otherwise, but for a chance below 1 in 10**7
 CLASS_RATIO = 1.5  # largest to smallest size of a size class
 BLOCK = 2_000_000  # shingles of a block, counting PER_SET more for each set
 PER_SET = 200
@@ -65,12 +68,12 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 class Parts:
-    """Fingerprints of parts of a set, of which similar sets share one.
+    """Fingerprints of parts of a set, of which similar sets share several.
 
     Sets fall into size classes; a set takes part in its own class and in each
     class that a smaller similar set may be in. If the parts that a class needs
     are more than ``PARTS``, only that many are looked at: each then agrees
-    with a chance above 1/3, and all differ with one below 1 in 10**8.
+    with a chance above 1/3.
     """
 
     def __init__(self, threshold: float):
@@ -89,28 +92,36 @@ class Parts:
             self.edges[size_class] = parts, np.array(edges, np.uint64)
         return self.edges[size_class]
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of the set's parts; none if only an equal set can be similar."""
+    def of(self, shingles: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """Size class, number of keys shared with any similar set of it, and the keys of the set's parts.
+
+        There are none if only an equal set can be similar. Empty parts agree
+        in many sets, so they get no key unless similar sets may agree in them alone.
+        """
         if not len(shingles):
-            return shingles
+            return []
         own = int(np.searchsorted(self.bounds, len(shingles), side="right")) - 1
         lowest = int(np.searchsorted(self.bounds, max(1, ceil(self.threshold * len(shingles) - 1e-9)), side="right")) - 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-        keys = []
+        found = []
         for size_class in range(lowest, own + 1):
             parts, edges = self._edges(size_class)
             if not parts:
                 continue
             inner = np.searchsorted(shingles, edges)
             at = np.concatenate([[0], inner, [len(shingles)]] if parts <= PARTS else [[0], inner])
-            found = sums[at[1:]] - sums[at[:-1]] + mix(np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(size_class << 32))
+            keys = mix(sums[at[1:]] - sums[at[:-1]] + mix(np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(size_class << 32)))
             filled = at[1:] > at[:-1]
-            keys.append(mix(found if len(filled) - filled.sum() >= SPARE and parts <= PARTS else found[filled]))
-        return np.concatenate(keys) if keys else shingles[:0]
+            shared = SPARE - int(len(filled) - filled.sum()) if parts <= PARTS else AGREE
+            found.append((size_class, shared, keys[filled]) if shared > 0 else (size_class, 1, keys))
+        return found
+
 
+def _sketches(docs: DataFrame, size: int, threshold: float, seed: int = 0) -> DataFrame:
+    """doc_id, the size of its set, two fingerprints of the whole set and the keys of its parts.
 
-def _sketches(docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """doc_id, the size of its set, two fingerprints of the whole set and the keys of its parts."""
+    ``groups`` holds for each key its size class times 8, plus the number of keys to share.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(threshold)
@@ -118,13 +129,46 @@ def _sketches(docs: DataFrame, size: int, threshold: float) -> DataFrame:
             for piece in slices(batch, "text"):
                 sets = list(shingle_sets(piece.column("text"), size))
                 one, two = (np.array([mix(s * np.uint64(odd)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for odd in (1, 3))
-                keys = [parts.of(s).view(np.int64) for s in sets]
+                keys, groups = [], []
+                for shingles in sets:
+                    found = parts.of(np.sort(mix(shingles + np.uint64(seed))) if seed else shingles)
+                    keys.append(np.concatenate([np.zeros(0, np.uint64), *(k for _, _, k in found)]).view(np.int64))
+                    groups.append(np.repeat([8 * size_class + shared for size_class, shared, _ in found], [len(k) for _, _, k in found]).astype(np.int32))
                 yield pa.record_batch(
-                    [piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "one", "two", "keys"],
+                    [
+                        piece.column("doc_id"),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(one),
+                        pa.array(two),
+                        pa.array(keys, pa.list_(pa.int64())),
+                        pa.array(groups, pa.list_(pa.int32())),
+                    ],
+                    ["doc_id", "n_shingles", "one", "two", "keys", "groups"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_shingles long, one long, two long, keys array<long>")
+    schema = "doc_id long, n_shingles long, one long, two long, keys array<long>, groups array<int>"
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+
+
+def _part_keys(sketches: DataFrame) -> DataFrame:
+    """One row for each key of each sketch."""
+    zipped = F.explode(F.arrays_zip("keys", "groups")).alias("part")
+    return sketches.where(F.size("keys") > 0).withColumn("part", zipped).withColumn("key", F.col("part.keys")).withColumn("group", F.col("part.groups"))
+
+
+def _families(keys: DataFrame) -> DataFrame:
+    """doc_id and family of the sets that may be similar to others, from the keys of their parts (doc_id, group, key).
+
+    Similar sets share as many keys as their group says, so that each can leave
+    out one less than that, the most frequent ones.
+    """
+    often = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    order = Window.partitionBy("doc_id", "group").orderBy(F.desc("sets"), "key")
+    rare = keys.join(often, "key").withColumn("rank", F.row_number().over(order)).where("rank >= group % 8")
+    rare = cut_lineage(rare.select("doc_id", "key"))
+    shared = rare.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
+    candidates = rare.join(shared, "key").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    return connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -141,17 +185,27 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Dat
     first = sketches.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first"))
     members = cut_lineage(sketches.select("doc_id", *sets).join(first, sets, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     distinct = members.where("doc_id = first AND n_shingles > 0").select("doc_id")
-    keys = sketches.where(F.size("keys") > 0).select("doc_id", "keys").join(distinct, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
-    candidates = keys.join(shared, "key").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    family = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    family = cut_lineage(family.join(members.select("doc_id", "n_shingles"), "doc_id"))
+    keys = _part_keys(sketches).select("doc_id", "group", "key").join(distinct, "doc_id", "left_semi")
+    family = cut_lineage(_families(keys).join(members.select("doc_id", "n_shingles"), "doc_id"))
     drop_stage(docs.sparkSession, written)
-    links = _link_families(docs, family, size, threshold)
+    links = _link_families(docs, _split_large(docs, family, size, threshold), size, threshold)
     component = connected_components(links).withColumnRenamed("node", "first")
     return members.join(component, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
+def _split_large(docs: DataFrame, family: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Split families of more than a block once more, by parts of another order of the shingles."""
+    large = _blocks(family).where("blocks > 1").select("family")
+    if large.isEmpty():
+        return family
+    again = cut_lineage(family.join(large, "family", "left_semi"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(again.select("doc_id"), "doc_id", "left_semi")
+    keys = _part_keys(_sketches(texts, size, threshold, seed=1)).join(again.select("doc_id", "family"), "doc_id")
+    keys = cut_lineage(keys.select("doc_id", "group", F.xxhash64("family", "key").alias("key")))
+    parts = _families(keys).join(again.select("doc_id", "n_shingles"), "doc_id")
+    return cut_lineage(family.join(large, "family", "left_anti").unionByName(parts))
+
+
 def _link_families(docs: DataFrame, family: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links that connect exactly the similar sets of each family (doc_id, family, n_shingles).
 
