@@ -19,14 +19,19 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.text_arrays import mix, slices, span_hashes, utf8, word_spans
 
-# Words of a window that each mask looks at (1) and ignores (0).
-MASKS = ("111010010111", "110110101101", "101101110011", "111111110000", "000011111111")
+# Words of a window that each mask looks at (1) and ignores (0). Any three words
+# are ignored together by some mask, so no three replaced words hide a window.
+MASKS = (
+    *("000011001111", "001100010111", "001111011000", "010000111011", "010101100011"),
+    *("010110101100", "011001110100", "100101101010", "100110110001", "101001101001"),
+    *("101010100110", "110000011101", "110011010010", "110101000101", "111100001010"),
+)
 SPAN = 12
 RUN = 13  # words in which an overlap shows
 EQUAL = 10  # of those, equal at least
 SHORTEST = 8  # words; shorter items could stand anywhere
 BLOCK_BYTES = 2_000_000  # of benchmark texts, searched for at a time
-_SIEVE_BITS = 22
+_MOST_SIEVE_BITS = 25
 
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -58,7 +63,8 @@ class _Benchmark:
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    sieve: np.ndarray
+    sieve: np.ndarray  # whether any window hash has these first bits
+    shift: np.uint64  # leaves a hash's first bits
 
     @classmethod
     def of(cls, texts: list[str]) -> "_Benchmark":
@@ -74,9 +80,11 @@ class _Benchmark:
                     found.append(np.stack([hashes, np.full(len(hashes), item, np.uint64), np.arange(len(hashes), dtype=np.uint64)]))
         hashes, item, place = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.uint64)
         order = np.argsort(hashes)
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-        return cls(words, masks, hashes[order], item[order].astype(np.int64), place[order].astype(np.int64), sieve)
+        bits = min(_MOST_SIEVE_BITS, max(16, (16 * len(hashes)).bit_length()))
+        shift = np.uint64(64 - bits)
+        sieve = np.zeros(1 << bits, bool)
+        sieve[hashes >> shift] = True
+        return cls(words, masks, hashes[order], item[order].astype(np.int64), place[order].astype(np.int64), sieve, shift)
 
     def overlaps(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first and last word of the overlap in the text, and equal words in it; once for each text and item."""
@@ -84,7 +92,7 @@ class _Benchmark:
         pairs = []
         for mask in self.masks:
             hashes = _masked(words, mask)
-            at = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - _SIEVE_BITS)])
+            at = np.flatnonzero(self.sieve[hashes >> self.shift])
             low, high = (np.searchsorted(self.hashes, hashes[at], side=side) for side in ("left", "right"))
             text = np.searchsorted(first, at, side="right") - 1
             real = (high > low) & (at + len(mask) <= first[np.minimum(text + 1, len(first) - 1)])

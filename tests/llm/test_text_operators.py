@@ -1,5 +1,6 @@
 """Operators on texts against plain versions of the same rules. All texts and labels are made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -154,6 +155,23 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert (whole["first_word"], whole["last_word"], whole["equal_words"]) == (60, 99, 40)
 
 
+@pytest.mark.parametrize("length", [12, 13, 15])
+def test_no_three_replaced_words_hide_a_passage(spark, length):
+    item = [f"w{k}" for k in range(length)]
+    patterns = [set(c) for n in range(4) for c in itertools.combinations(range(length), n)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(item)), "after"]) for gone in patterns]
+    found = benchmark_overlaps(_docs(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(len(texts)))
+
+
+@pytest.mark.parametrize("every", [4, 6])
+def test_long_passages_are_found_with_words_replaced_regularly(spark, every):
+    item = [f"w{k}" for k in range(60)]
+    texts = [" ".join("other" if k % every == at else w for k, w in enumerate(item)) for at in range(every)]
+    found = benchmark_overlaps(_docs(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(every))
+
+
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
