@@ -1,11 +1,13 @@
 """Dealing documents to shards through a weighted tree of regions, racks and shards.
 
-Every document draws a number for every shard from a hash of both, exponentially
-distributed with the shard's weight. A rack's draw is the smallest of its
-shards' draws, a region's the smallest of its racks': just as if each had drawn
-by its own total weight. The document goes down the tree, always to the
-smallest draw. A change of one shard's weight changes no other draw, so
-documents move only into a subtree that gained weight, or out of one that lost.
+A document goes down the tree. At each level every branch draws a number from a
+hash of the document and the branch, exponentially distributed with the branch's
+total weight, and the smallest draw wins. Moving weight between shards of one
+rack thus moves documents only inside that rack.
+
+A region that gained a shard would draw documents to its old shards too.
+Shards added later therefore stand in regions of their own: all other draws
+stay as they were, and documents move only into the new shard.
 """
 
 from __future__ import annotations
@@ -29,29 +31,45 @@ def tree(weights: Sequence[float]) -> list[list[list[tuple[int, float]]]]:
     return [racks[k : k + RACKS] for k in range(0, len(racks), RACKS)]
 
 
-def shard_of(key: Column, weights: Sequence[float]) -> Column:
-    """The shard that the key descends to; weights are positive, and equal keys share a shard."""
-    if not weights or min(weights) <= 0:
+def shard_of(key: Column, weights: Sequence[float], added: Sequence[float] = ()) -> Column:
+    """The shard that the key descends to; weights are positive, and equal keys share a shard.
+
+    Shards ``added`` later are numbered on from the first ones.
+    """
+    if not weights or min(*weights, *added, 1) <= 0:
         raise ValueError("every shard needs a positive weight")
+    regions = tree(weights) + [[[(len(weights) + k, weight)]] for k, weight in enumerate(added)]
+
+    def branch(number: int, weight: float, inside: Column) -> Column:
+        return F.struct(F.lit(number).alias("number"), F.lit(float(weight)).alias("weight"), inside.alias("inside"))
+
+    def rack_branch(rack: list[tuple[int, float]]) -> Column:
+        return branch(rack[0][0], sum(w for _, w in rack), F.array(*[branch(shard, w, F.lit(shard)) for shard, w in rack]))
+
+    def region_branch(region: list[list[tuple[int, float]]]) -> Column:
+        return branch(region[0][0][0], sum(w for rack in region for _, w in rack), F.array(*[rack_branch(rack) for rack in region]))
+
+    def descend(level: str, branches: Column) -> Column:
+        def draw(branch: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), branch["number"]), 11) + 0.5) / float(2**53)
+            return F.struct((-F.log(uniform) / branch["weight"]).alias("draw"), branch["inside"].alias("inside"))
+
+        return F.array_min(F.transform(branches, draw))["inside"]
 
-    def draw(leaf: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, leaf["shard"]), 11) + 0.5) / float(2**53)
-        return F.struct((-F.log(uniform) / leaf["weight"]).alias("draw"), leaf["shard"].alias("shard"))
+    racks = descend("region", F.array(*[region_branch(region) for region in regions]))
+    return descend("shard", descend("rack", racks))
 
-    leaf = lambda shard, weight: F.struct(F.lit(shard).alias("shard"), F.lit(float(weight)).alias("weight"))
-    regions = F.array(*[F.array(*[F.array(*[leaf(*x) for x in rack]) for rack in region]) for region in tree(weights)])
-    rack_draw = lambda rack: F.array_min(F.transform(rack, draw))
-    region_draw = lambda region: F.array_min(F.transform(region, rack_draw))
-    return F.array_min(F.transform(regions, region_draw))["shard"]
 
+def deal_to_shards(docs: DataFrame, shards: int = 40, added: int = 0) -> DataFrame:
+    """Give each document a shard of ``shards`` equal ones, and ``added`` later ones, and a place in it.
 
-def deal_to_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Give each document a shard of ``shards`` equal ones and a place in it.
+    To let a dealt set grow, raise ``added``: documents then move only into the
+    new shards. Another number of ``shards`` deals all documents anew.
 
     Returns doc_id, size (UTF-8 bytes of the text and 16 more; a null text has
-    none), text_crc32, law ("key": only doc_id and the number of shards
+    none), text_crc32, law ("key": only doc_id and the two numbers of shards
     decide), shard, slot (gapless from 0 in each shard) and grown_shard (the
-    shard if there were one more: the same, or the new one). Rows that repeat
+    shard if one more were added: the same, or the new one). Rows that repeat
     an id share its shard and get slots of their own.
     """
     spark = docs.sparkSession
@@ -64,8 +82,8 @@ def deal_to_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.lit("key").alias("law"),
-            shard_of(key, [1.0] * shards).alias("shard"),
-            shard_of(key, [1.0] * (shards + 1)).alias("grown_shard"),
+            shard_of(key, [1.0] * shards, [1.0] * added).alias("shard"),
+            shard_of(key, [1.0] * shards, [1.0] * (added + 1)).alias("grown_shard"),
             F.pmod(F.hash("doc_id"), F.lit(lots)).alias("lot"),
         )
     )

@@ -5,11 +5,12 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.llm.archive import read_archive, warc_text, write_archive
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.preferences import preference_examples
-from bazaar.llm.sharding import deal_to_shards
+from bazaar.llm.sharding import deal_to_shards, shard_of
 from bazaar.llm.token_totals import TokenTotals
 from bazaar.session import fresh_dir
 
@@ -51,6 +52,25 @@ def test_shards_grow_only_into_the_new_one(spark):
     assert {(r["doc_id"], r["size"]) for r in rows if r["doc_id"] in (7, 9)} == {(7, 16), (9, 24)}
 
 
+def test_weight_moved_inside_a_rack_moves_no_document_out_of_it(spark):
+    even, uneven = [1.0] * 40, [2.5, 0.5, 0.5, 0.5] + [1.0] * 36
+    key = F.col("id")
+    rows = spark.range(40_000).select(shard_of(key, even).alias("before"), shard_of(key, uneven).alias("after")).collect()
+    assert all(r["before"] == r["after"] or max(r["before"], r["after"]) < 4 for r in rows)
+    for column, weights in (("before", even), ("after", uneven)):
+        counts = np.bincount([r[column] for r in rows], minlength=40)
+        assert np.all(np.abs(counts - 1000 * np.array(weights)) < 6 * np.sqrt(1000 * np.array(weights)))
+
+
+def test_shards_added_one_by_one_take_documents_only_into_themselves(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    dealt = [{r["doc_id"]: (r["shard"], r["grown_shard"]) for r in deal_to_shards(docs, 18, added).collect()} for added in range(3)]
+    for added, (now, later) in enumerate(zip(dealt, dealt[1:])):
+        assert all(now[k][1] == later[k][0] and later[k][0] in (now[k][0], 18 + added) for k in now)
+        moved = sum(later[k][0] == 18 + added for k in now)
+        assert abs(moved - 20_000 / (19 + added)) < 200
+
+
 def test_archive_gives_back_every_record(spark):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>é</p>\r\n\r\nWARC/1.1\r\n", None, "", "b", "x" * 100_000]
     pages = spark.createDataFrame([(10 - k, None if k == 4 else f"http://a.example/{k}\r\nX: 1", h) for k, h in enumerate(html)], "page_id long, url string, html string")
