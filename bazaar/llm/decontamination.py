@@ -29,7 +29,7 @@ MASKS = (
 SPAN = 12
 RUN = 13  # words in which an overlap shows
 EQUAL = 10  # of those, equal at least
-SHORTEST = 8  # words; shorter items could stand anywhere
+SHORTEST = 8  # words of an item that counts anywhere; a shorter one counts on lines of its own
 BLOCK_BYTES = 2_000_000  # of benchmark texts, searched for at a time
 _MOST_SIEVE_BITS = 25
 
@@ -37,17 +37,27 @@ _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (letters and digits), and where each text's words start."""
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (letters and digits), where each text's words start, and whether a line starts at each word and at the end."""
     data, offsets = utf8(column)
     starts, ends, first = word_spans(data, offsets, _BETWEEN)
-    return span_hashes(data, starts, ends), first
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[first] = True
+    opens[np.searchsorted(starts, np.flatnonzero((data == 10) | (data == 13)))] = True
+    return span_hashes(data, starts, ends), first, opens
+
+
+def _short_masks(length: int) -> list[str]:
+    """Masks for items of fewer than ``SPAN`` words; from ``SHORTEST`` words on, each word is ignored by one of them."""
+    if length < SHORTEST:
+        return ["1" * length]
+    return ["".join("0" if k % 3 == gap else "1" for k in range(length)) for gap in range(3)]
 
 
 def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the looked-at words of the window at each position."""
     count = max(0, len(words) - len(mask) + 1)
-    out = np.full(count, np.uint64(int(mask, 2)))
+    out = np.full(count, np.uint64(int("1" + mask, 2)))
     for k, seen in enumerate(mask):
         if seen == "1":
             out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count]
@@ -68,10 +78,10 @@ class _Benchmark:
 
     @classmethod
     def of(cls, texts: list[str]) -> "_Benchmark":
-        every, first = _words(pa.array(texts, pa.large_string()))
+        every, first, _ = _words(pa.array(texts, pa.large_string()))
         words = [every[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        short = sorted({len(w) for w in words if SHORTEST <= len(w) < SPAN})  # these must match as a whole
-        masks = [*MASKS, *("1" * n for n in short)]
+        short = sorted({len(w) for w in words if 0 < len(w) < SPAN})  # these must match as a whole
+        masks = [*MASKS, *(mask for length in short for mask in _short_masks(length))]
         found = []
         for mask in masks:
             for item, own in enumerate(words):
@@ -88,7 +98,7 @@ class _Benchmark:
 
     def overlaps(self, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first and last word of the overlap in the text, and equal words in it; once for each text and item."""
-        words, first = _words(column)
+        words, first, opens = _words(column)
         pairs = []
         for mask in self.masks:
             hashes = _masked(words, mask)
@@ -96,6 +106,8 @@ class _Benchmark:
             low, high = (np.searchsorted(self.hashes, hashes[at], side=side) for side in ("left", "right"))
             text = np.searchsorted(first, at, side="right") - 1
             real = (high > low) & (at + len(mask) <= first[np.minimum(text + 1, len(first) - 1)])
+            if len(mask) < SHORTEST:
+                real &= opens[at] & opens[at + len(mask)]
             at, text, low, times = at[real], text[real], low[real], (high - low)[real]
             hit = np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)
             pairs.append(np.stack([np.repeat(text, times), self.item[hit], np.repeat(at, times) - self.place[hit]]))
@@ -112,7 +124,7 @@ class _Benchmark:
         begin, end = max(0, start), min(len(text), start + len(item))
         equal = text[begin:end] == item[begin - start : end - start]
         run = min(RUN, len(item))
-        need = EQUAL if run == RUN else run if len(item) < SPAN else run - (RUN - EQUAL)
+        need = run - (0 if len(item) < SHORTEST else 1 if len(item) < SPAN else RUN - EQUAL)
         if len(equal) < run:
             return None
         sums = np.concatenate([[0], np.cumsum(equal)])
@@ -130,10 +142,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id, item_id, first_word and last_word of the overlap in the document
     (words counted from 0) and equal_words in it; the longest overlap for each
     pair. An overlap is a stretch of ``RUN`` words, of which at least ``EQUAL``
-    agree; items of ``SHORTEST`` to ``SPAN`` - 1 words must stand there as a
-    whole, and shorter ones are not searched for. Null and empty texts match
-    nothing, and case is ignored. The benchmark is sent to the tasks in blocks of bounded size, each
-    searched for in all documents.
+    agree. Items of ``SHORTEST`` to ``SPAN`` - 1 words must stand there as a
+    whole, with one word replaced at most. Shorter ones could stand anywhere by
+    chance: they count only unchanged and on lines of their own, as in a
+    document that is just the item. Null and empty texts match nothing, and case
+    is ignored. The benchmark is sent to the tasks in blocks of bounded size,
+    each searched for in all documents.
     """
     spark = docs.sparkSession
     items = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", F.lower("text").alias("text"))

@@ -172,6 +172,24 @@ def test_long_passages_are_found_with_words_replaced_regularly(spark, every):
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(every))
 
 
+@pytest.mark.parametrize("length", [8, 9, 10, 11])
+def test_short_items_are_found_with_one_word_replaced(spark, length):
+    item = [f"w{k}" for k in range(length)]
+    patterns = [set(c) for n in range(3) for c in itertools.combinations(range(length), n)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(item)), "after"]) for gone in patterns]
+    found = benchmark_overlaps(_docs(spark, texts), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(length + 1))
+
+
+def test_very_short_items_are_found_on_lines_of_their_own(spark):
+    alone = ["Name the red planet!", "name the\nred planet", "first line\r\n- Name the red planet.\r\nlast line", "\n\nname the red planet", "Mars"]
+    within = ["please name the red planet", "name the red planet now", "so\nname the red planet now", "name the blue planet", "name the red", "planet mars", *ODD]
+    benchmark = spark.createDataFrame([(0, "Name the red planet"), (1, "mars"), (2, "?")], "item_id long, text string")
+    rows = benchmark_overlaps(_docs(spark, alone + within), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1)}
+    assert {(r["first_word"], r["last_word"], r["equal_words"]) for r in rows if r["doc_id"] == 2} == {(2, 5, 4)}
+
+
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
