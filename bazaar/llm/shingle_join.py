@@ -167,8 +167,12 @@ def _families(keys: DataFrame) -> DataFrame:
     rare = keys.join(often, "key").withColumn("rank", F.row_number().over(order)).where("rank >= group % 8")
     rare = cut_lineage(rare.select("doc_id", "key"))
     shared = rare.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").drop("most")
-    candidates = rare.join(shared, "key").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    return connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    # A set meets the first set of each of its keys. They all hang on the smallest of these, which
+    # leaves few distinct links where many sets share many keys. A set has a bounded number of keys.
+    met = rare.join(shared, "key").groupBy("doc_id").agg(F.collect_set("least").alias("met"))
+    hung = met.select(F.explode(F.array_union("met", F.array("doc_id"))).alias("a"), F.array_min("met").alias("b"))
+    links = hung.where("a != b").distinct()
+    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 def similar_texts(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
