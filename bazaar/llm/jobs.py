@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.archive import read_archive, write_archive
+from bazaar.llm.credentials import find_credentials
 from bazaar.llm.decontamination import benchmark_overlaps
+from bazaar.llm.filter_audit import audit_filters
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.packing import pack_pieces, token_pieces
 from bazaar.llm.quality import score_quality
@@ -69,3 +71,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """All documents that hold benchmark passages."""
     return benchmark_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, whole ones and those in parts."""
+    return find_credentials(_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order, by language."""
+    return audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
