@@ -13,6 +13,7 @@ from bazaar.llm.decontamination import benchmark_overlaps
 from bazaar.llm.filter_audit import audit_filters
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.packing import pack_pieces, token_pieces
+from bazaar.llm.phrases import collocations
 from bazaar.llm.quality import score_quality
 from bazaar.llm.sharding import deal_to_shards
 from bazaar.llm.shingle_join import similar_texts
@@ -81,3 +82,8 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five document filters remove in every order, by language."""
     return audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, root, "documents"))
