@@ -6,9 +6,9 @@ any phrase lie side by side. From the interval of a phrase, one step gives the
 intervals of all phrases that are one word longer, to the left or to the right,
 and the length of an interval is the phrase's count. Counts add up over shards.
 
-Most phrases are too rare to matter. A first pass adds up a bounded sketch of
-how often words and pairs of words occur at most, and the index only follows
-phrases made of pairs that may be common enough.
+Most phrases are too rare to matter. Two passes over the texts first add up
+bounded sketches of how often phrases occur at most, the longer ones only where
+the shorter ones inside them may be common. The index leaves out the others.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from bazaar.session import cut_lineage
 
 DEPTH = 4  # words of the longest phrase
 SHARD_BYTES = 8_000_000  # of the texts indexed together
-CELLS = 2**25  # of the sketch; with more words than about ten times that, rarer phrases are followed too
+CELLS = 2**25  # of a sketch; with more words than about ten times that, rarer phrases are followed too
+PASS = 2  # lengths of phrases that share a sketch
 _SEGMENT = 2**16  # cells that are added up together
 
 _BREAKS = np.zeros(256, bool)
@@ -59,14 +60,15 @@ class Shard:
         self.text = np.zeros((int(at[-1]) if len(at) else 0) + DEPTH + 1, np.int64)
         self.text[at] = number
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of the word, and of the pair of words, at each place; 0 where there is none."""
+    def hashes(self) -> Iterator[np.ndarray]:
+        """For 1, 2, ... words, a hash of the phrase that starts at each place; 0 where there is none."""
         word, lang = (span_hashes(data, offsets[:-1], offsets[1:]) for data, offsets in map(utf8, (self.words, self.langs)))
-        known = np.concatenate([[0], mix(word[:, None] + mix(lang)[None, :]).ravel()]).astype(np.uint64)
-        single = known[self.text]
-        pair = mix(single[:-1] * np.uint64(3) + single[1:])
-        pair[(self.text[:-1] == 0) | (self.text[1:] == 0)] = 0
-        return single, np.append(pair, np.uint64(0))
+        single = np.concatenate([[0], mix(word[:, None] + mix(lang)[None, :]).ravel()]).astype(np.uint64)[self.text]
+        phrase = single
+        for length in range(1, DEPTH + 1):
+            yield phrase
+            last = np.append(single[length:], np.zeros(length, np.uint64))
+            phrase = np.where((phrase > 0) & (last > 0), mix(phrase * np.uint64(3) + last), np.uint64(0))
 
     def phrases(self, at: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
         """Language and text of the phrases of ``length`` words that start at some places."""
@@ -150,16 +152,35 @@ def _shard(parts: list[pa.RecordBatch]) -> Shard:
     return Shard(*(pa.concat_arrays(table.column(name).chunks) for name in ("text", "lang")))
 
 
-def _common_cells(docs: DataFrame, least: int) -> np.ndarray:
-    """The sketch's cells that words and pairs of words hit ``least`` times or more, as bits."""
+def _may_be_common(shard: Shard, sketches: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words, the hash of the phrase at each place and whether it may be common.
+
+    It may not if a phrase inside it is rare, or if a cell of its sketch says so.
+    Each sketch is for the next ``PASS`` lengths; those without one yet are only
+    judged by the phrases inside them.
+    """
+    common = np.ones(len(shard.text), bool)
+    for length, hashes in enumerate(shard.hashes()):
+        common = (hashes > 0) & common & (np.append(common[1:], False) if length else True)
+        if length < PASS * len(sketches):
+            cell = (hashes % np.uint64(CELLS)).astype(np.int64)
+            common &= sketches[length // PASS][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1 > 0
+        yield hashes, common
+
+
+def _sketch(docs: DataFrame, least: int, sketches: list[np.ndarray]) -> np.ndarray:
+    """The cells, as bits, that phrases of the next ``PASS`` lengths hit ``least`` times or more."""
     full = min(least, 255)
+    known = docs.sparkSession.sparkContext.broadcast(sketches)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.uint8)
+        lengths = range(PASS * len(known.value), PASS * (len(known.value) + 1))
         for shard in _shards(batches):
-            for hashes in shard.hashes():
-                cell, times = np.unique(hashes[hashes > 0] % np.uint64(CELLS), return_counts=True)
-                counts[cell] = np.minimum(full, counts[cell] + np.minimum(full, times))
+            for length, (hashes, common) in enumerate(_may_be_common(shard, known.value)):
+                if length in lengths:
+                    cell, times = np.unique(hashes[common] % np.uint64(CELLS), return_counts=True)
+                    counts[cell] = np.minimum(full, counts[cell] + np.minimum(full, times))
         for segment, own in enumerate(counts.reshape(-1, _SEGMENT)):
             if own.any():
                 yield pa.record_batch([pa.array([segment], pa.int32()), pa.array([zlib.compress(own.tobytes(), 1)], pa.binary())], ["segment", "counts"])
@@ -183,27 +204,22 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     The empty phrase stands for all words of the language.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text != ''")
-    shared = docs.sparkSession.sparkContext.broadcast(_common_cells(texts, least))
+    sketches: list[np.ndarray] = []
+    while len(sketches) * PASS < DEPTH:
+        sketches.append(_sketch(texts, least, sketches))
+    shared = docs.sparkSession.sparkContext.broadcast(sketches)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "n"]
         for shard in _shards(batches):
-            common = []
-            for hashes in shard.hashes():
-                cell = (hashes % np.uint64(CELLS)).astype(np.int64)
-                common.append((hashes > 0) & (shared.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1 > 0))
-            word, pair = common
             spoken = pa.array(shard.spoken, pa.int64())
             yield pa.record_batch([shard.langs.cast(pa.string()), pa.array([""] * len(spoken)), spoken], names)
             index = WordIndex(shard.text)
             start, end = index.single()
-            known = word[index.order[start]]
-            for length in range(1, DEPTH + 1):
-                if length > 1:
-                    # Phrases grow on both sides in turn; the pair that the new word makes must be common too.
-                    to_left = length % 2 == 0
-                    start, end = index.left(start, end) if to_left else index.right(start, end, length - 1)
-                    known = pair[index.order[start] + (0 if to_left else length - 2)]
+            for length, (_, common) in enumerate(_may_be_common(shard, shared.value), 1):
+                if length > 1:  # phrases grow on both sides in turn
+                    start, end = index.left(start, end) if length % 2 == 0 else index.right(start, end, length - 1)
+                known = common[index.order[start]]
                 start, end = start[known], end[known]
                 lang, phrase = shard.phrases(index.order[start], length)
                 yield pa.record_batch([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(end - start, pa.int64())], names)
