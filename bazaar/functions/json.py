@@ -15,7 +15,15 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_body(c: Column) -> Column:
-    return F.try_parse_json(c)
+    """The body's single JSON value, NULL if it is none.
+
+    Spark's parser stops after the first value. Put in an array and in an
+    object, a text with more after it fails in at least one of them, or makes a
+    second element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), c, F.lit("}"))).isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -1,140 +1,137 @@
-"""Payment replay with wallet balances.
-
-A payment moves money from the sender's wallet into the order's escrow, so a
-payment is refused with ``Insufficient funds.`` when the sender's balance,
-less what its earlier accepted payments took, is below the escrow amount.
-That check comes first; then the usual payment checks apply (sender must be
-the buyer, the order must still be unpaid).
-
-Acceptance depends on earlier acceptances of the same wallet, a fold that
-cannot be split within one wallet. Wallets are independent, though: only the
-buyer can pay an order, so every state change a wallet's fold needs comes
-from that same wallet. Events are hash-partitioned by wallet and sorted by
-(wallet, seq) within each partition; ``mapInPandas`` then folds each wallet
-in one streaming pass over Arrow batches, carrying only the balance and the
-orders paid so far that still have a later payment from the same wallet in
-the log. States before and after each event are derived afterwards from the
-accepted payment per order, with a join.
+"""The event replay with wallet balances, and each wallet's statement.
+
+A payment moves money from the sender's wallet into the order's escrow. It is
+refused with ``Insufficient funds.`` when the wallet holds less than the
+escrow's amount after its earlier payments; that is checked before who pays and
+whether the order is still unpaid.
+
+Whether a payment is covered depends on which earlier ones went through. But a
+wallet that holds enough for all it could ever pay in the log can't run short.
+Sums tell which wallets these are, usually nearly all. Only the payments of the
+others are gone through one after the other, each wallet in one pass over its
+sorted events. The replay then runs as usual, with the uncovered payments as
+ones that change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bazaar.functions.money import courier_share, owner_share
 from bazaar.functions.predicates import same_wallet, wallet_key
 from bazaar.operators import lifecycle as L
+from bazaar.session import cut_lineage
 
 MSG_INSUFFICIENT = "Insufficient funds."
 
-_FOLD_SCHEMA = "seq bigint, fold_error string, accepted boolean"
-
-
-def _make_fold():
-    """The per-wallet fold, built as a closure over plain constants.
 
-    Spark ships the closure to the Python workers by value, so the workers
-    need pandas but not this package.
+def _totals(balances: DataFrame) -> DataFrame:
+    return balances.groupBy(wallet_key(F.col("wallet")).alias("wallet")).agg(F.sum("balance").alias("balance"))
+
+
+def _payments(events: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Payments that name an order: wallet, seq, order_id, amount, and whether it is the buyer's for an order still unpaid."""
+    stored = escrows.select(F.col("order_id").alias("_id"), "buyer", "state", "amount")
+    unpaid = same_wallet(F.col("sender"), F.col("buyer")) & (F.col("state") == L.CREATED)
+    named = L.parse_events(events, (L.PAY,)).join(stored, "_id")
+    return named.select(wallet_key(F.col("sender")).alias("wallet"), "seq", F.col("_id").alias("order_id"), "amount", unpaid.alias("payable"))
+
+
+def _may_run_short(payments: DataFrame, balances: DataFrame) -> DataFrame:
+    """Wallets, with their balance, that hold less than all they could pay and the dearest other attempt."""
+    by_order = payments.groupBy("wallet", "order_id", "payable", "amount").agg(F.count("*").alias("tries"))
+    owed, other = F.when(F.col("payable"), F.col("amount")), F.when(~F.col("payable") | (F.col("tries") > 1), F.col("amount"))
+    needs = by_order.groupBy("wallet").agg((F.coalesce(F.sum(owed), F.lit(0)) + F.coalesce(F.max(other), F.lit(0))).alias("needs"))
+    held = needs.join(_totals(balances), "wallet", "left").withColumn("balance", F.coalesce("balance", F.lit(0)))
+    return held.where("balance < needs").select("wallet", "balance")
+
+
+def uncovered_payments(events: DataFrame, escrows: DataFrame, balances: DataFrame) -> DataFrame:
+    """seq of every payment that its wallet can't cover at that moment. ``balances`` has wallet and balance; others hold 0."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wallet, balance, paid = None, 0, set()
+        for batch in batches:
+            short = []
+            for row in batch.to_pylist():
+                if row["wallet"] != wallet:
+                    wallet, balance, paid = row["wallet"], row["balance"], set()
+                if balance < row["amount"]:
+                    short.append(row["seq"])
+                elif row["payable"] and row["order_id"] not in paid:
+                    balance -= row["amount"]
+                    paid.add(row["order_id"])
+                if row["last_try"]:
+                    paid.discard(row["order_id"])
+            yield pa.record_batch([pa.array(short, pa.int64())], ["seq"])
+
+    payments = _payments(events, escrows)
+    tries = Window.partitionBy("wallet", "order_id").orderBy("seq")
+    checked = payments.join(_may_run_short(payments, balances), "wallet").withColumn("last_try", F.lead("seq").over(tries).isNull())
+    return cut_lineage(checked.repartition("wallet").sortWithinPartitions("wallet", "seq").mapInArrow(fold, "seq long"))
+
+
+def replay_with_funds(
+    events: DataFrame, escrows: DataFrame, balances: DataFrame, kinds: tuple[str, ...] = L.KINDS, hot_keys: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`bazaar.operators.lifecycle.replay`, but payments also need the money."""
+    uncovered = uncovered_payments(events, escrows, balances).withColumn("_short", F.lit(True))
+    # A payment without a sender is refused and changes nothing.
+    marked = events.join(uncovered, "seq", "left").withColumn("sender", F.when(F.col("_short"), None).otherwise(F.col("sender"))).drop("_short")
+    replayed = L.replay(marked, escrows, kinds, hot_keys).join(uncovered, "seq", "left")
+    return replayed.withColumn("error", F.when(F.col("_short"), MSG_INSUFFICIENT).otherwise(F.col("error"))).drop("_short")
+
+
+def wallet_statement(replayed: DataFrame, escrows: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per wallet (lower-cased): opening balance, money paid into escrows, payouts earned, and the closing balance.
+
+    ``replayed`` comes from :func:`replay_with_funds` on the same tables. An
+    escrow closed in the log pays its owner and its courier; the share of a
+    missing courier goes nowhere.
     """
-    paid_state, delivered, closed = L.PAID, L.DELIVERED, L.CLOSED
-    msg_funds, msg_wallet = MSG_INSUFFICIENT, L.MSG_WRONG_WALLET
-    msg_paid, msg_late = L.MSG_ALREADY_PAID, L.MSG_TOO_LATE
-
-    def fold(batches):
-        import pandas
-
-        wallet = None
-        balance = 0
-        paid = set()
-        for pdf in batches:
-            errors, accepted = [], []
-            for row in pdf.itertuples(index=False):
-                if row.wallet != wallet:
-                    wallet, balance, paid = row.wallet, int(row.balance), set()
-                state = paid_state if row.order_id in paid else row.start
-                err = None
-                if balance < row.amount:
-                    err = msg_funds
-                elif not row.buyer_ok:
-                    err = msg_wallet
-                elif state == paid_state:
-                    err = msg_paid
-                elif state in (delivered, closed):
-                    err = msg_late
-                if err is None:
-                    balance -= int(row.amount)
-                if row.buyer_ok and (err is None or state == paid_state):
-                    if pandas.notna(row.next_seq):
-                        paid.add(row.order_id)
-                    else:
-                        paid.discard(row.order_id)
-                errors.append(err)
-                accepted.append(err is None)
-            yield pandas.DataFrame({"seq": pdf["seq"], "fold_error": errors, "accepted": accepted})
-
-    return fold
-
-
-def replay_payments_with_funds(events: DataFrame, escrows: DataFrame, balances: DataFrame) -> DataFrame:
-    """Outcome rows (seq, order_id, kind, state_before, state_after, error) of every PAY event.
-
-    ``balances`` holds (wallet, balance); a wallet without a row holds 0.
-    """
-    ev = L.parse_events(events, (L.PAY,))
-    states = escrows.select(F.col("order_id").alias("_id"), "buyer", F.col("state").alias("_start"), "amount")
-    base_error = (
-        F.when(~F.col("_obj"), F.lit(L.MSG_MALFORMED))
-        .when(~F.col("_has_id"), F.lit(L.MSG_MISSING_ID))
-        .when(F.col("_id").isNull() | F.col("_start").isNull(), F.lit(L.MSG_INVALID_ID))
-    )
-    joined = ev.join(states, "_id", "left").withColumn("_base_error", base_error)
-    valid = joined.where(F.col("_base_error").isNull())
-    wallets = balances.groupBy(wallet_key(F.col("wallet")).alias("wallet")).agg(
-        F.sum("balance").alias("balance")
-    )
-    candidates = valid.withColumn("buyer_ok", same_wallet(F.col("sender"), F.col("buyer")))
-    next_candidate = Window.partitionBy("_id", "buyer_ok").orderBy("seq")
-    fold_input = (
-        candidates.withColumn("next_seq", F.lead("seq").over(next_candidate))
-        .withColumn("wallet", wallet_key(F.col("sender")))
-        .join(wallets, "wallet", "left")
-        .select(
-            "wallet",
-            "seq",
-            F.col("_id").alias("order_id"),
-            "amount",
-            F.col("_start").alias("start"),
-            "buyer_ok",
-            "next_seq",
-            F.coalesce(F.col("balance"), F.lit(0)).cast("bigint").alias("balance"),
-        )
+    accepted = replayed.where(F.col("error").isNull() & F.col("order_id").isNotNull())
+    steps = accepted.groupBy("order_id").agg(
+        F.max(F.col("kind") == L.PAY).alias("is_paid"),
+        F.max(F.col("kind") == L.CONFIRM).alias("is_closed"),
+        F.max(F.when(F.col("kind") == L.PICK_UP, F.col("address"))).alias("picked_up_by"),
     )
-    folded = (
-        fold_input.repartition("wallet")
-        .sortWithinPartitions("wallet", "seq")
-        .mapInPandas(_make_fold(), _FOLD_SCHEMA)
-    )
-    paid_at = (
-        folded.where("accepted")
-        .join(valid.select("seq", F.col("_id").alias("order_id")), "seq")
-        .groupBy("order_id")
-        .agg(F.min("seq").alias("_paid"))
-    )
-    out = (
-        joined.withColumn("order_id", F.when(F.col("_base_error").isNull(), F.col("_id")))
-        .join(folded, "seq", "left")
-        .join(paid_at, "order_id", "left")
-    )
-    before = F.when(F.col("_paid").isNotNull() & (F.col("seq") > F.col("_paid")), F.lit(L.PAID)).otherwise(
-        F.col("_start")
-    )
-    base = F.col("_base_error")
-    return out.select(
-        "seq",
-        "order_id",
-        "kind",
-        F.when(base.isNull(), before).alias("state_before"),
-        F.when(base.isNull(), F.when(F.col("accepted"), F.lit(L.PAID)).otherwise(before)).alias("state_after"),
-        F.coalesce(base, F.col("fold_error")).alias("error"),
+    moved = escrows.join(steps, "order_id")
+    move = lambda when, wallet, paid, earned: F.when(F.col(when), F.struct(wallet_key(wallet).alias("wallet"), paid.cast("long").alias("paid"), earned.cast("long").alias("earned")))
+    amount, nothing = F.col("amount"), F.lit(0)
+    moves = moved.select(
+        F.explode(
+            F.array(
+                move("is_paid", F.col("buyer"), amount, nothing),
+                move("is_closed", F.col("owner"), nothing, owner_share(amount)),
+                move("is_closed", F.coalesce("picked_up_by", "courier"), nothing, courier_share(amount)),
+            )
+        ).alias("move")
+    ).select("move.*")
+    moves = moves.where("wallet IS NOT NULL").withColumn("opening", F.lit(0).cast("long"))
+    opening = balances.select(wallet_key(F.col("wallet")).alias("wallet"), F.col("balance").alias("opening"), *[F.lit(0).cast("long").alias(c) for c in ("paid", "earned")])
+    sums = opening.unionByName(moves).groupBy("wallet").agg(*[F.sum(c).alias(c) for c in ("opening", "paid", "earned")])
+    return sums.withColumn("closing", F.expr("opening - paid + earned"))
+
+
+def escrow_balance_by_day(replayed: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Money that came into escrow and left it on each day, and what lay there at the day's end.
+
+    Takes the replayed events and the escrows as stored before them. Money
+    moves on the day of the event. Days without a move lie between as well.
+    """
+    moves = replayed.where(F.col("error").isNull() & F.col("order_id").isNotNull() & F.col("kind").isin(L.PAY, L.CONFIRM))
+    moves = moves.join(escrows.select("order_id", "amount"), "order_id")
+    sums = moves.groupBy(F.to_date("ts").alias("day")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), F.lit(0)).alias(name) for kind, name in ((L.PAY, "paid_in"), (L.CONFIRM, "paid_out"))]
     )
+    span = sums.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(sums, "day", "left").fillna(0)
+    before = escrows.agg(F.coalesce(F.sum(F.when(F.col("state").isin(L.PAID, L.DELIVERED), F.col("amount"))), F.lit(0)).alias("stored"))
+    # One row for each calendar day, so a single task can add them up.
+    so_far = F.sum(F.col("paid_in") - F.col("paid_out")).over(Window.orderBy("day"))
+    return days.withColumn("so_far", so_far).join(F.broadcast(before)).select("day", "paid_in", "paid_out", (F.col("stored") + F.col("so_far")).alias("held"))

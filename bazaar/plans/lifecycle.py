@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators import funds
 from bazaar.operators import lifecycle as L
 from bazaar.operators.ordered import prior_max
 from bazaar.session import cut_lineage, fresh_dir
@@ -63,6 +64,26 @@ def confirm_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return run_replay(spark, root, fresh_dir(spark, "confirmations"), (L.CONFIRM,))
 
 
+def _replayed_with_funds(spark: SparkSession, root: str, kinds: tuple[str, ...] = L.KINDS) -> DataFrame:
+    events = _t(spark, root, "lifecycle_events")
+    return funds.replay_with_funds(events, _t(spark, root, "escrows"), _t(spark, root, "balances"), kinds, hot_keys=L.hot_orders(events, kinds))
+
+
+def apply_payments_with_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of payment events in which a payment also needs the money in its wallet."""
+    return L.outcomes_only(_replayed_with_funds(spark, root, (L.PAY,)))
+
+
+def wallet_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What each wallet held before the event log, paid and earned in it, and holds afterwards."""
+    return funds.wallet_statement(_replayed_with_funds(spark, root), _t(spark, root, "escrows"), _t(spark, root, "balances"))
+
+
+def escrow_balance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Customers' money in escrow at the end of each day of the event log."""
+    return funds.escrow_balance_by_day(replayed(spark, root), _t(spark, root, "escrows"))
+
+
 def update_order_status(spark: SparkSession, root: str) -> DataFrame:
     """Orders with statuses following the escrow states the replay reaches."""
     return L.apply_to_orders(_t(spark, root, "shop_orders"), L.final_states(replayed(spark, root)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.sources.tables import SHOP_TABLE_NAMES, load_shop, register_views
+from bazaar.sources.tables import load_shop, register_views
 
 
 def profile_shop_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -13,11 +13,10 @@ def profile_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     Each column is counted by a query of its own, which reads that column
     only; Spark runs them as one job.
     """
-    views = register_views(load_shop(spark, root))
     counts = [
         f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS `rows`, "
-        f"count_if(`{column}` IS NULL) AS nulls, count(DISTINCT `{column}`) AS distinct_values FROM `{view}`"
-        for table, view in zip(SHOP_TABLE_NAMES.values(), views, strict=True)
-        for column in spark.table(view).columns
+        f"count_if(`{column}` IS NULL) AS nulls, count(DISTINCT `{column}`) AS distinct_values FROM `{table}`"
+        for table in register_views(load_shop(spark, root))
+        for column in spark.table(table).columns
     ]
     return spark.sql(" UNION ALL ".join(counts))

@@ -2,8 +2,8 @@
 
 Each job takes the session and the folder holding the tables and returns a
 DataFrame. Jobs that must leave a file behind (the owner's report files)
-write it into a fresh folder below the session's shared checkpoint folder and
-answer from the file they wrote.
+publish it under a lasting address below the session's shared checkpoint folder,
+replacing the edition before, and answer from the file they wrote.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import sales
-from bazaar.session import fresh_dir
+from bazaar.plans.lifecycle import update_order_status
+from bazaar.session import cut_lineage, shared_root
 from bazaar.sources import reports
+from bazaar.sources.editions import current_edition, publish
 from bazaar.sources.tables import read_table
 
 
@@ -21,44 +23,63 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _product_report(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    return sales.product_statistics(_t(spark, root, "products"), _t(spark, root, "order_lines"), orders)
+
+
+def _category_ranking(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    return sales.category_statistics(_t(spark, root, "categories"), _t(spark, root, "product_categories"), _t(spark, root, "order_lines"), orders)
+
+
+def _address(spark: SparkSession, name: str) -> str:
+    """Where a report is always found; each run replaces the edition before."""
+    return f"{shared_root(spark)}/{name}"
+
+
 def product_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Owner's product report, written as ``name|sold|waiting`` and read back."""
-    report = sales.product_statistics(
-        _t(spark, root, "products"), _t(spark, root, "order_lines"), _t(spark, root, "shop_orders")
-    )
-    path = fresh_dir(spark, "product-report")
-    reports.write_product_report(report, path)
-    return reports.read_product_report(spark, path)
+    """Owner's product report, published as ``name|sold|waiting`` lines and read back."""
+    report = _product_report(spark, root, _t(spark, root, "shop_orders"))
+    edition = publish(spark, _address(spark, "product-report"), lambda folder: reports.write_product_report(report, folder))
+    return reports.read_product_report(spark, edition)
+
+
+def _published_ranking(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """The category ranking, and the edition that its names were published in."""
+    ranking = cut_lineage(_category_ranking(spark, root, _t(spark, root, "shop_orders")))
+    return ranking, publish(spark, _address(spark, "category-report"), lambda folder: reports.write_category_report(ranking, folder))
 
 
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Owner's category ranking; the ranked names are written as a single file."""
-    ranking = sales.category_statistics(
-        _t(spark, root, "categories"),
-        _t(spark, root, "product_categories"),
-        _t(spark, root, "order_lines"),
-        _t(spark, root, "shop_orders"),
-    ).cache()
-    reports.write_category_report(ranking, fresh_dir(spark, "category-report"))
-    return ranking
+    """Owner's category ranking; the ranked names are published as a single file."""
+    return _published_ranking(spark, root)[0]
 
 
 def read_product_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the product report to a fresh folder and parse it back."""
+    """Publish the product report and parse it back."""
     return product_statistics(spark, root)
 
 
 def read_category_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the category ranking to a fresh folder and read it back by line position."""
-    ranking = sales.category_statistics(
-        _t(spark, root, "categories"),
-        _t(spark, root, "product_categories"),
-        _t(spark, root, "order_lines"),
-        _t(spark, root, "shop_orders"),
-    )
-    path = fresh_dir(spark, "category-report")
-    reports.write_category_report(ranking, path)
-    return reports.read_category_report(spark, path)
+    """Publish the category ranking and read it back by line position."""
+    return reports.read_category_report(spark, _published_ranking(spark, root)[1])
+
+
+def publish_sales_reports(products: DataFrame, ranking: DataFrame, address: str) -> str:
+    """Publish both reports as one edition and return its folder."""
+
+    def write(folder: str) -> None:
+        reports.write_product_report(products, f"{folder}/products")
+        reports.write_category_report(ranking, f"{folder}/categories")
+
+    return publish(products.sparkSession, address, write)
+
+
+def read_sales_reports(spark: SparkSession, edition: str) -> DataFrame:
+    """The lines of both reports: report ('product' or 'category'), name, rank, sold and waiting."""
+    products = reports.read_product_report(spark, f"{edition}/products").withColumns({"report": F.lit("product"), "rank": F.lit(None).cast("int")})
+    nothing = F.lit(None).cast("bigint")
+    categories = reports.read_category_report(spark, f"{edition}/categories", trim=False).withColumns({"report": F.lit("category"), "sold": nothing, "waiting": nothing})
+    return products.unionByName(categories).select("report", "name", "rank", "sold", "waiting")
 
 
 def owner_report_entry(spark: SparkSession, root: str) -> DataFrame:
@@ -67,33 +88,23 @@ def owner_report_entry(spark: SparkSession, root: str) -> DataFrame:
     Category sold counts are not in the ranking file, so they are joined back
     from the ranking just computed (one row per category).
     """
-    products = _t(spark, root, "products")
-    lines = _t(spark, root, "order_lines")
     orders = _t(spark, root, "shop_orders")
-    product_path = fresh_dir(spark, "product-report")
-    reports.write_product_report(sales.product_statistics(products, lines, orders), product_path)
-    ranking = sales.category_statistics(
-        _t(spark, root, "categories"), _t(spark, root, "product_categories"), lines, orders
-    ).cache()
-    category_path = fresh_dir(spark, "category-report")
-    reports.write_category_report(ranking, category_path)
-    product_rows = reports.read_product_report(spark, product_path).select(
-        F.lit("product").alias("report"),
-        "name",
-        F.lit(None).cast("int").alias("rank"),
-        "sold",
-        "waiting",
-    )
-    ranked_names = reports.read_category_report(spark, category_path, trim=False)
-    sold = ranking.select(F.col("rank").alias("_rank"), F.col("sold"))
-    category_rows = ranked_names.join(sold, ranked_names["rank"] == sold["_rank"]).select(
-        F.lit("category").alias("report"),
-        F.col("name"),
-        F.col("rank"),
-        F.col("sold"),
-        F.lit(None).cast("bigint").alias("waiting"),
-    )
-    return product_rows.unionByName(category_rows)
+    ranking = cut_lineage(_category_ranking(spark, root, orders))
+    edition = publish_sales_reports(_product_report(spark, root, orders), ranking, _address(spark, "sales-reports"))
+    sold = ranking.select("rank", F.col("sold").alias("_sold"))
+    lines = read_sales_reports(spark, edition).join(sold, "rank", "left")
+    return lines.select("report", "name", "rank", F.coalesce("sold", "_sold").alias("sold"), "waiting")
+
+
+def replace_sales_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Both reports as published before and after the event log moved orders, read once the later edition is out."""
+    address, opened = _address(spark, "sales-reports"), []
+    stored = _t(spark, root, "shop_orders")
+    for orders in (stored, cut_lineage(update_order_status(spark, root))):
+        publish_sales_reports(_product_report(spark, root, orders), _category_ranking(spark, root, orders), address)
+        opened.append(current_edition(spark, address))
+    before, after = (read_sales_reports(spark, edition).select(F.lit(number).alias("edition"), "*") for number, edition in enumerate(opened, 1))
+    return before.union(after)
 
 
 def product_sales_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ ACCOUNT_REQUESTS = (
     "email STRING, password STRING"
 )
 ACTION_LOG = "action_id BIGINT, ts TIMESTAMP_NTZ, email STRING, action STRING"
-BALANCES = "wallet STRING, balance BIGINT"
+BALANCES = "balance_id BIGINT, wallet STRING, balance BIGINT"
 
 SCHEMAS = {
     "action_log": ACTION_LOG,
@@ -53,6 +53,7 @@ SCHEMAS = {
     "order_requests": ORDER_REQUESTS,
     "lifecycle_events": LIFECYCLE_EVENTS,
     "account_requests": ACCOUNT_REQUESTS,
+    "balances": BALANCES,
 }
 
 
@@ -133,15 +134,8 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet*"
 
 
-def register_views(shop: Shop, prefix: str = "shop_") -> list[str]:
-    """Make the shop's tables queryable from Spark SQL as temporary views.
-
-    Views are named ``<prefix><table>`` (``shop_orders`` keeps its name once);
-    returns the view names.
-    """
-    names = []
+def register_views(shop: Shop) -> list[str]:
+    """Make the shop's tables queryable from Spark SQL as temporary views under their own names, which are returned."""
     for field, name in SHOP_TABLE_NAMES.items():
-        view = name if name.startswith(prefix) else f"{prefix}{name}"
-        getattr(shop, field).createOrReplaceTempView(view)
-        names.append(view)
-    return names
+        getattr(shop, field).createOrReplaceTempView(name)
+    return list(SHOP_TABLE_NAMES.values())

@@ -20,8 +20,11 @@ def _pairs(pairs):
     return dict(pairs)
 
 
-def run(events, escrows, kinds=("PAY", "PICK_UP", "CONFIRM")):
-    """events: dict rows; escrows: {order_id: (buyer, state)}. Returns ({seq: outcome}, final states)."""
+def run(events, escrows, kinds=("PAY", "PICK_UP", "CONFIRM"), balances=None, amounts=None):
+    """events: dict rows; escrows: {order_id: (buyer, state)}. Returns ({seq: outcome}, final states).
+
+    With ``balances`` (by lower-case wallet; changed by payments) and ``amounts`` (by order), payments need the money.
+    """
     state = {k: s for k, (_, s) in escrows.items()}
     seen, out = set(), {}
     for e in sorted(events, key=lambda r: r["seq"]):
@@ -46,7 +49,9 @@ def run(events, escrows, kinds=("PAY", "PICK_UP", "CONFIRM")):
         buyer_ok = e["sender"] is not None and e["sender"].lower() == escrows[oid][0].lower()
         err = None
         if e["kind"] == "PAY":
-            if not buyer_ok:
+            if balances is not None and balances.get(e["sender"].lower(), 0) < amounts[oid]:
+                err = "Insufficient funds."
+            elif not buyer_ok:
                 err = "Invalid customer account."
             elif before == "PAID":
                 err = "Transfer already complete."
@@ -67,6 +72,8 @@ def run(events, escrows, kinds=("PAY", "PICK_UP", "CONFIRM")):
                 err = "Invalid order id."
             elif not buyer_ok:
                 err = "Invalid customer account."
+        if balances is not None and e["kind"] == "PAY" and not err:
+            balances[e["sender"].lower()] -= amounts[oid]
         after = before if err else NEXT[e["kind"]]
         state[oid] = after
         out[e["seq"]] = (oid, e["kind"], before, after, err)

@@ -67,15 +67,12 @@ def test_replay_shuffles_events_once_by_order(spark, small_root):
     assert text.count("hashpartitioning(_wkey") == 3
 
 
-def test_funded_replay_runs_python_once_per_partition(spark, small_root):
-    """The wallet fold is the only Python step, and it is a batched mapInPandas."""
-    from bazaar.operators.funds import replay_payments_with_funds
+def test_only_wallets_that_may_run_short_go_through_python(spark, small_root):
+    from bazaar.operators.funds import uncovered_payments
     from bazaar.sources.tables import read_table
 
-    # Made-up balances: every buyer wallet holds 100.
-    escrows = read_table(spark, small_root, "escrows")
-    balances = escrows.selectExpr("lower(buyer) AS wallet", "CAST(100 AS BIGINT) AS balance").distinct()
-    text = plan_text(replay_payments_with_funds(read_table(spark, small_root, "lifecycle_events"), escrows, balances))
-    assert text.count("MapInPandas") >= 1
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in text
+    events, escrows, balances = (read_table(spark, small_root, name) for name in ("lifecycle_events", "escrows", "balances"))
+    assert "MapIn" not in plan_text(lifecycle.apply_payments_with_funds(spark, small_root))
+    rich = balances.selectExpr("wallet", "CAST(1000000000 AS BIGINT) AS balance").union(escrows.selectExpr("buyer", "CAST(1000000000 AS BIGINT)"))
+    rich = rich.union(events.selectExpr("sender", "CAST(1000000000 AS BIGINT)"))
+    assert uncovered_payments(events, escrows, rich).count() == 0
