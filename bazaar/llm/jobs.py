@@ -18,7 +18,7 @@ from bazaar.llm.quality import score_quality
 from bazaar.llm.sharding import deal_to_shards
 from bazaar.llm.shingle_join import similar_texts
 from bazaar.llm.toxicity import score_toxicity
-from bazaar.llm.token_ids import read_ranks
+from bazaar.llm.token_ids import Vocabulary, read_vocabulary
 from bazaar.session import fresh_dir
 
 
@@ -26,9 +26,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def token_ranks(folder: str | None = None) -> bytes:
-    """Ranks of the 50,000-token byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
-    return read_ranks(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+def token_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The 50,000-token byte-level vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return read_vocabulary(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
-    return pack_pieces(token_pieces(_table(spark, root, "documents"), token_ranks(), 2048), 2048)
+    return pack_pieces(token_pieces(_table(spark, root, "documents"), token_vocabulary(), 2048), 2048)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt to 40 shards."""
-    return deal_to_shards(_table(spark, root, "documents"), 40)
+    return deal_to_shards(_table(spark, root, "documents"), 40, first=40)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

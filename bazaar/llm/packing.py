@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.text_arrays import slices
-from bazaar.llm.token_ids import encoder
+from bazaar.llm.token_ids import Vocabulary, encoder
 from bazaar.session import cut_lineage
 
 LOT = 4096  # pieces packed together, about
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Cut each document's token ids, closed by ``end_id``, into pieces of at most ``capacity``.
 
     Returns doc_id, piece (from 0), start (ids of the document before it),
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: in
     longer documents are cut; all their pieces but the first are full.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(shared.value)

@@ -60,20 +60,25 @@ def shard_of(key: Column, weights: Sequence[float], added: Sequence[float] = ())
     return descend("shard", descend("rack", racks))
 
 
-def deal_to_shards(docs: DataFrame, shards: int = 40, added: int = 0) -> DataFrame:
-    """Give each document a shard of ``shards`` equal ones, and ``added`` later ones, and a place in it.
+FIRST = 40  # shards that stand in the tree from the start
 
-    To let a dealt set grow, raise ``added``: documents then move only into the
-    new shards. Another number of ``shards`` deals all documents anew.
+
+def deal_to_shards(docs: DataFrame, shards: int = FIRST, first: int = FIRST) -> DataFrame:
+    """Give each document a shard of ``shards`` equal ones, and a place in it.
+
+    Shards from number ``first`` on count as added later. From that number on,
+    more shards take documents only into themselves, and the number alone tells
+    where a document is. Fewer shards than ``first`` make a smaller tree, and
+    another number of them deals all documents anew.
 
     Returns doc_id, size (UTF-8 bytes of the text and 16 more; a null text has
-    none), text_crc32, law ("key": only doc_id and the two numbers of shards
+    none), text_crc32, law ("key": only doc_id and the number of shards
     decide), shard, slot (gapless from 0 in each shard) and grown_shard (the
     shard if one more were added: the same, or the new one). Rows that repeat
     an id share its shard and get slots of their own.
     """
     spark = docs.sparkSession
-    key = F.col("doc_id")
+    key, first = F.col("doc_id"), min(first, shards)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     lots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = cut_lineage(
@@ -82,8 +87,8 @@ def deal_to_shards(docs: DataFrame, shards: int = 40, added: int = 0) -> DataFra
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.lit("key").alias("law"),
-            shard_of(key, [1.0] * shards, [1.0] * added).alias("shard"),
-            shard_of(key, [1.0] * shards, [1.0] * (added + 1)).alias("grown_shard"),
+            shard_of(key, [1.0] * first, [1.0] * (shards - first)).alias("shard"),
+            shard_of(key, [1.0] * first, [1.0] * (shards + 1 - first)).alias("grown_shard"),
             F.pmod(F.hash("doc_id"), F.lit(lots)).alias("lot"),
         )
     )

@@ -9,8 +9,10 @@ put together again: the result is that of encoding the whole text.
 from __future__ import annotations
 
 import base64
+import json
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +24,36 @@ from bazaar.llm.text_arrays import gather, span_hashes, utf8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(path: str) -> bytes:
-    """The contents of a rank file (one base64 token and its rank on a line), to be sent to the tasks."""
-    return Path(path).read_bytes()
+class Vocabulary(NamedTuple):
+    """What is sent to the tasks: a rank file's contents (one base64 token and its rank on a line), and special tokens with their ids."""
+
+    ranks: bytes
+    special: tuple[tuple[str, int], ...]
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """Read ``path``.tiktoken for the ranks and ``path``.json for the special tokens, which are also found inside texts."""
+    added = json.loads(Path(f"{path}.json").read_text())["added_tokens"]
+    return Vocabulary(Path(f"{path}.tiktoken").read_bytes(), tuple((token["content"], token["id"]) for token in added))
+
 
 MOST_KNOWN = 2_000_000  # pieces whose ids are kept for later texts; beyond that, the collection starts anew
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> "Encoder":
-    """The encoder of a rank file's contents, made once in each Python worker."""
-    return Encoder(ranks)
+def encoder(vocabulary: Vocabulary) -> "Encoder":
+    """The vocabulary's encoder, made once in each Python worker."""
+    return Encoder(vocabulary)
 
 
 class Encoder:
-    def __init__(self, ranks: bytes):
-        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+        special = dict(vocabulary.special)
+        if any(" " in token for token in special):
+            raise ValueError("texts are cut at spaces, so special tokens can't hold any")
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens=special)
+        tokens |= {token.encode(): rank for token, rank in special.items()}
         self._lengths = np.zeros(max(tokens.values()) + 1, np.int64)
         self._lengths[list(tokens.values())] = [len(token) for token in tokens]
         self._forget()
@@ -91,13 +106,13 @@ class Encoder:
             return np.zeros(0, np.uint32), starts, lengths
         joins = (data[starts] == 0x20) & self._visible(data, starts + lengths - 1)
         joined = np.flatnonzero(joins)
-        ids = self._encoding.encode_to_numpy(gather(data, starts[joined], lengths[joined]).tobytes().decode(), disallowed_special=())
+        ids = self._encoding.encode_to_numpy(gather(data, starts[joined], lengths[joined]).tobytes().decode(), allowed_special="all")
         edges = np.searchsorted(np.cumsum(self._lengths[ids]), np.concatenate([[0], np.cumsum(lengths[joined])]), side="right")
         at, sizes = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         at[joined], sizes[joined] = edges[:-1], np.diff(edges)
         parts, end = [ids], len(ids)
         for k in np.flatnonzero(~joins):
-            own = self._encoding.encode_to_numpy(data[starts[k] : starts[k] + lengths[k]].tobytes().decode(), disallowed_special=())
+            own = self._encoding.encode_to_numpy(data[starts[k] : starts[k] + lengths[k]].tobytes().decode(), allowed_special="all")
             parts.append(own)
             at[k], sizes[k] = end, len(own)
             end += len(own)

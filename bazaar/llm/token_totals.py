@@ -13,28 +13,30 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.text_arrays import slices
-from bazaar.llm.token_ids import encoder
+from bazaar.llm.token_ids import Vocabulary, encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 
 
-def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """The number of token ids of every whole text: doc_id, source, lang, tokens; a null text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The size of every whole text: doc_id, source, lang, tokens (its token ids) and bytes; a null text has none."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     types = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", "source", "lang")}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(shared.value)
         for batch in batches:
             for part in slices(batch, "text", 4_000_000):
+                sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
                 offsets = tokens.encode(part.column("text"))[1]
-                yield pa.record_batch([*(part.column(name) for name in types), pa.array(offsets[1:] - offsets[:-1])], [*types, "tokens"])
+                yield pa.record_batch([*(part.column(name) for name in types), pa.array(offsets[1:] - offsets[:-1]), sizes], [*types, "tokens", "bytes"])
 
-    return docs.select(*types, "text").mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in types.items()) + ", tokens long")
+    return docs.select(*types, "text").mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in types.items()) + ", tokens long, bytes long")
 
 
 class TokenTotals:

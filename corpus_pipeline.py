@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm.decontamination import benchmark_overlaps
-from bazaar.llm.jobs import token_ranks
+from bazaar.llm.jobs import token_vocabulary
 from bazaar.llm.packing import pack_pieces, token_pieces
 from bazaar.llm.quality import score_quality
 from bazaar.llm.shingle_join import similar_texts
@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return pack_pieces(token_pieces(docs, token_ranks(), 2048), 2048)
+    return pack_pieces(token_pieces(docs, token_vocabulary(), 2048), 2048)
 
 
 STAGES = [

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.llm.archive import read_archive, warc_text, write_archive
+from bazaar.llm.jobs import token_vocabulary
 from bazaar.llm.near_vectors import near_vectors
 from bazaar.llm.preferences import preference_examples
 from bazaar.llm.sharding import deal_to_shards, shard_of
-from bazaar.llm.token_totals import TokenTotals
+from bazaar.llm.token_totals import TokenTotals, count_tokens
 from bazaar.session import fresh_dir
 
 
@@ -64,7 +65,7 @@ def test_weight_moved_inside_a_rack_moves_no_document_out_of_it(spark):
 
 def test_shards_added_one_by_one_take_documents_only_into_themselves(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
-    dealt = [{r["doc_id"]: (r["shard"], r["grown_shard"]) for r in deal_to_shards(docs, 18, added).collect()} for added in range(3)]
+    dealt = [{r["doc_id"]: (r["shard"], r["grown_shard"]) for r in deal_to_shards(docs, 18 + added, first=18).collect()} for added in range(3)]
     for added, (now, later) in enumerate(zip(dealt, dealt[1:])):
         assert all(now[k][1] == later[k][0] and later[k][0] in (now[k][0], 18 + added) for k in now)
         moved = sum(later[k][0] == 18 + added for k in now)
@@ -73,7 +74,9 @@ def test_shards_added_one_by_one_take_documents_only_into_themselves(spark):
 
 def test_archive_gives_back_every_record(spark):
     html = ["<p>é</p>\r\n\r\nWARC/1.1\r\n", "<p>é</p>\r\n\r\nWARC/1.1\r\n", None, "", "b", "x" * 100_000]
-    pages = spark.createDataFrame([(10 - k, None if k == 4 else f"http://a.example/{k}\r\nX: 1", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+    # Urls made up to pass for headers of their own.
+    odd = "".join(f"{end}WARC-Payload-Digest: sha1:FORGED{end}WARC-Refers-To: <urn:page:77>" for end in ("\n", "\r", "\x85", "\u2028", "\u2029", "\x0b"))
+    pages = spark.createDataFrame([(10 - k, None if k == 4 else f"http://a.example/{k}\r\nX: 1{odd}", h) for k, h in enumerate(html)], "page_id long, url string, html string")
     folder = fresh_dir(spark, "archive")
     write_archive(pages, folder)
     got = {r["page_id"]: r for r in read_archive(spark, folder).collect()}
@@ -87,6 +90,10 @@ def test_archive_gives_back_every_record(spark):
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
     text = {r["value"] for r in warc_text(read_archive(spark, folder)).collect()}
     assert any(t.startswith("WARC/1.1\r\nWARC-Type: response") and t.endswith("\r\n\r\nb") for t in text)
+    for r in got.values():
+        names = [line.split(": ")[0] for line in r["header"].removesuffix("\r\n\r\n").split("\r\n")[1:]]
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Type", "Content-Length"} <= set(names) and len(names) == len(set(names))
+        assert ("WARC-Profile" in names) == (r["record_type"] == "revisit")
 
 
 def test_empty_archive(spark):
@@ -131,3 +138,16 @@ def test_totals_follow_signed_changes_once(spark):
     with pytest.raises(Exception, match="unknown change"):
         totals.commit("bad", changes([("a", "en", "v1", "rename", 1, None)]))
     assert {tuple(r) for r in totals.totals().collect()} == got
+
+
+def test_the_number_of_shards_alone_places_a_document(spark):
+    docs = spark.range(2_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    before, after = ({r["doc_id"]: (r["shard"], r["grown_shard"]) for r in deal_to_shards(docs, shards).collect()} for shards in (40, 41))
+    assert all(before[k][1] == after[k][0] for k in before)
+    assert deal_to_shards(docs.limit(0)).count() == 0
+
+
+def test_token_counts_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a", "en", "one two"), (1, "a", "en", "one two"), (2, "a", None, None), (3, "a", "en", "é")], "doc_id long, source string, lang string, text string")
+    got = sorted((r["doc_id"], r["tokens"] > 0, r["bytes"]) for r in count_tokens(docs, token_vocabulary()).collect())
+    assert got == [(1, True, 7), (1, True, 7), (2, False, 0), (3, True, 2)]

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from bazaar.llm import shingle_join
 from bazaar.llm.components import connected_components
 from bazaar.llm.decontamination import benchmark_overlaps
-from bazaar.llm.jobs import token_ranks
+from bazaar.llm.jobs import token_vocabulary
 from bazaar.llm.labelled import held_out
 from bazaar.llm.packing import best_fit, fewest_sequences, pack_pieces, token_pieces
 from bazaar.llm.quality import isotonic, score_quality
@@ -89,7 +89,7 @@ def test_no_documents_give_no_rows(spark):
     none = _docs(spark, []).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
-    results = [similar_texts(none), score_toxicity(none, labels), score_quality(none, labels), benchmark_overlaps(none, benchmark), pack_pieces(token_pieces(none, token_ranks()))]
+    results = [similar_texts(none), score_toxicity(none, labels), score_quality(none, labels), benchmark_overlaps(none, benchmark), pack_pieces(token_pieces(none, token_vocabulary()))]
     assert [r.count() for r in results] == [0] * 5
 
 
@@ -192,9 +192,8 @@ def test_very_short_items_are_found_on_lines_of_their_own(spark):
 
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [t for t in ODD if t != "x" * 200_000] + ["it's  'll <|endoftext|> x", "a  b  c", " lead", "trail  ", "é b", "漢字 ab"]
-    ids, offsets = encoder(token_ranks()).encode(pa.array(texts))
+    texts = [t for t in ODD if t != "x" * 200_000] + ["it's  'll <|endoftext|> x", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b", "  <|endoftext|>\n<|endoftext| >", "x <|endoftext|>"*3, "a  b  c", " lead", "trail  ", "é b", "漢字 ab"]
+    ids, offsets = encoder(token_vocabulary()).encode(pa.array(texts))
     want = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == want
 
@@ -202,9 +201,9 @@ def test_ids_equal_those_of_the_tokenizer():
 def test_packing_loses_nothing(spark):
     rng = random.Random(8)
     texts = [_prose(rng, rng.choice([1, 5, 40, 200])) for _ in range(300)] + [t for t in ODD if t != "x" * 200_000]
-    pieces = token_pieces(_docs(spark, texts), token_ranks(), 256)
+    pieces = token_pieces(_docs(spark, texts), token_vocabulary(), 256)
     rows = pack_pieces(pieces, 256).collect()
-    ids, offsets = encoder(token_ranks()).encode(pa.array(texts))
+    ids, offsets = encoder(token_vocabulary()).encode(pa.array(texts))
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r["doc_id"], []).append(r)
