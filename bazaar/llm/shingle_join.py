@@ -204,7 +204,7 @@ def _split_large(docs: DataFrame, family: DataFrame, size: int, threshold: float
         return family
     again = cut_lineage(family.join(large, "family", "left_semi"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(again.select("doc_id"), "doc_id", "left_semi")
-    keys = _part_keys(_sketches(texts, size, threshold, seed=1)).join(again.select("doc_id", "family"), "doc_id")
+    keys = _part_keys(_sketches(texts, size, threshold, seed=1).join(again.select("doc_id", "family"), "doc_id"))
     keys = cut_lineage(keys.select("doc_id", "group", F.xxhash64("family", "key").alias("key")))
     parts = _families(keys).join(again.select("doc_id", "n_shingles"), "doc_id")
     return cut_lineage(family.join(large, "family", "left_anti").unionByName(parts))
