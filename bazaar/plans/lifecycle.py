@@ -15,6 +15,7 @@ from bazaar.operators import funds
 from bazaar.operators import lifecycle as L
 from bazaar.operators.ordered import prior_max
 from bazaar.session import cut_lineage, fresh_dir
+from bazaar.sources.parted import PartedTables
 from bazaar.sources.tables import load_shop, read_table, write_shop
 
 LATE_AFTER_SECONDS = 3600
@@ -89,6 +90,29 @@ def update_order_status(spark: SparkSession, root: str) -> DataFrame:
     return L.apply_to_orders(_t(spark, root, "shop_orders"), L.final_states(replayed(spark, root)))
 
 
+def save_batch(tables: PartedTables, events: DataFrame, batch: int) -> None:
+    """Judge a batch of events by the stored escrows, and save what it changes, unless that is done already."""
+    if batch <= tables.batch():
+        return
+    named = L.parse_events(events).where("_id IS NOT NULL").select(F.col("_id").alias("order_id"))
+    finals = cut_lineage(L.final_states(L.replay(events, tables.read("escrows", tables.parts_of(named)), hot_keys=L.hot_orders(events))))
+    status = finals.select("order_id", L.status_of_state(F.col("_final")).alias("status"))
+    tables.change({"escrows": L.escrow_changes(finals), "shop_orders": status}, batch)
+
+
+def save_order_changes(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """The event log taken in as batches, each saved to stored copies of orders and escrows; what these hold at last."""
+    copies = {name: _t(spark, root, name) for name in ("shop_orders", "escrows")}
+    tables = PartedTables.create(spark, fresh_dir(spark, "orders"), "order_id", copies)
+    events = _t(spark, root, "lifecycle_events")
+    ends = events.agg(F.percentile_approx("seq", [k / batches for k in range(1, batches)]).alias("ends")).first()["ends"] or []
+    number = sum((F.when(F.col("seq") > end, 1).otherwise(0) for end in ends), F.lit(1))
+    for batch in range(1, batches + 1):
+        save_batch(tables, events.where(number == batch), batch)
+    escrows = tables.read("escrows").select("order_id", "state", "courier", "amount")
+    return tables.read("shop_orders").select("order_id", "status").join(escrows, "order_id", "left")
+
+
 def event_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Replayed events per kind and outcome message."""
     return L.event_outcome_summary(replayed(spark, root))
