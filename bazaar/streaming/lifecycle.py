@@ -10,19 +10,21 @@ Events are read as a file stream. Each micro-batch:
    within-batch running maximum computed without a single-task window;
 3. replays the remaining events with the batch replay, starting from the
    escrow states the previous batch left;
-4. writes the outcomes, the state of the orders it changed, the carried
+4. writes the outcomes, the changes of the orders it moved, the carried
    maximum, the escrow counts per state and (when asked) the product report
    with the statuses reached as version ``v=<batch id>`` of their folders;
-   the latest version of the report is the current one.
+   the latest version of the report is the current one;
+5. saves the changes to the escrow states.
 
-The per-order state is the stored escrows overlaid with the latest change of
-each order, so a batch writes only what it changed; the counts per state are
-carried forward by the moves of the changed orders.
+Escrow states are stored in parts by order. A batch reads the parts of the
+orders that its events name, and rewrites those of the orders it moved. The
+counts per state are carried forward by these moves.
 
 Spark's own watermark runs a day behind the delay, so every event it drops
 is late by the rule above as well; the exact rule is applied in step 2.
-Because each batch rewrites only its own version, a batch repeated after a
-restart replaces its earlier attempt, and outcomes are emitted exactly once.
+A batch stopped before its last step finds the states as they were and
+rewrites its own version; one stopped after it has nothing left to do. So a
+batch repeated after a restart emits its outcomes exactly once.
 Closed orders stay in the state, so later events for them are rejected.
 """
 
@@ -36,6 +38,8 @@ from bazaar.operators import lifecycle as L
 from bazaar.operators import sales
 from bazaar.operators.ordered import prior_max
 from bazaar.operators.table_ops import update_by_key
+from bazaar.sources.editions import current_edition
+from bazaar.sources.parted import PARTS, PartedTables
 from bazaar.sources.tables import LIFECYCLE_EVENTS
 from bazaar.streaming.store import VersionedStore
 
@@ -76,6 +80,7 @@ class LifecycleBatches:
         orders: DataFrame | None = None,
         products: DataFrame | None = None,
         order_lines: DataFrame | None = None,
+        parts: int = PARTS,
     ):
         self.escrows = escrows
         self.output_root = output_root
@@ -83,19 +88,20 @@ class LifecycleBatches:
         self.orders = orders
         self.products = products
         self.order_lines = order_lines
+        self.parts = parts
 
-    def initial_state(self) -> DataFrame:
-        return self.escrows.select(
-            "order_id", "buyer", "courier", "owner", "amount", "state", F.lit(False).alias("touched")
-        )
-
-    def state_before(self, store: VersionedStore, batch_id: int) -> DataFrame:
-        """Escrow states as left by the batches before ``batch_id``."""
-        return current_state(self.escrows, store.versions_before("changes", batch_id))
+    def states(self, spark: SparkSession) -> PartedTables:
+        """The escrow states as left by the batches so far; a copy of the stored escrows before the first."""
+        address = f"{self.output_root}/states"
+        if current_edition(spark, address) is None:
+            return PartedTables.create(spark, address, "order_id", {"escrows": self.escrows}, self.parts)
+        return PartedTables(spark, address, "order_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = VersionedStore(spark, self.output_root)
+        store, states = VersionedStore(spark, self.output_root), self.states(spark)
+        if batch_id < states.batch():
+            return
         events = batch.drop("_wts").dropDuplicates(["seq"]).persist()
         meta = store.latest_before("meta", batch_id)
         carried = meta.first()["max_ts"] if meta is not None else None
@@ -105,7 +111,8 @@ class LifecycleBatches:
             limit.isNull() | (F.col("ts") + F.make_dt_interval(secs=F.lit(self.delay)) >= limit)
         ).select("seq")
         kept = events.join(on_time, "seq", "left_semi")
-        state = self.state_before(store, batch_id)
+        named = L.parsed_events(events).where("_id IS NOT NULL").select(F.col("_id").alias("order_id"))
+        state = states.read("escrows", states.parts_of(named))
         out = L.replay(kept, state, hot_keys=L.hot_orders(events)).persist()
         changes = L.escrow_changes(L.final_states(out)).withColumn("touched", F.lit(True))
         store.write(L.outcomes_only(out), "outcomes", batch_id)
@@ -135,9 +142,10 @@ class LifecycleBatches:
         )
         store.write(counts, "state_counts", batch_id)
         if self.orders is not None and self.products is not None and self.order_lines is not None:
-            now = update_by_key(state, changes, "order_id")
+            now = update_by_key(current_state(self.escrows, store.versions_before("changes", batch_id)), changes, "order_id")
             report = sales.product_statistics(self.products, self.order_lines, statuses(self.orders, now))
             store.write(report, "product_report", batch_id)
+        states.change({"escrows": changes.drop("touched")}, batch_id + 1)
 
 
 def state_counts(escrows: DataFrame) -> DataFrame:
