@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.components import connected_components, join_labels
+from bazaar.llm.components import join_labels
+from bazaar.operators.components import connected_components
 from bazaar.session import cut_lineage
 
 TILE = 8192  # vectors of a tile

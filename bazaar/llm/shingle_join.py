@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.components import connected_components, join_labels
+from bazaar.llm.components import join_labels
 from bazaar.llm.text_arrays import LOWER, mix, slices, span_hashes, utf8, word_spans
+from bazaar.operators.components import connected_components
 from bazaar.session import cut_lineage, drop_stage, stage
 
 PARTS = 64  # parts of the hash range that are looked at, at most
