@@ -31,7 +31,7 @@ def _category_ranking(spark: SparkSession, root: str, orders: DataFrame) -> Data
     return sales.category_statistics(_t(spark, root, "categories"), _t(spark, root, "product_categories"), _t(spark, root, "order_lines"), orders)
 
 
-def _address(spark: SparkSession, name: str) -> str:
+def report_address(spark: SparkSession, name: str) -> str:
     """Where a report is always found; each run replaces the edition before."""
     return f"{shared_root(spark)}/{name}"
 
@@ -39,14 +39,14 @@ def _address(spark: SparkSession, name: str) -> str:
 def product_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Owner's product report, published as ``name|sold|waiting`` lines and read back."""
     report = _product_report(spark, root, _t(spark, root, "shop_orders"))
-    edition = publish(spark, _address(spark, "product-report"), lambda folder: reports.write_product_report(report, folder))
+    edition = publish(spark, report_address(spark, "product-report"), lambda folder: reports.write_product_report(report, folder))
     return reports.read_product_report(spark, edition)
 
 
 def _published_ranking(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """The category ranking, and the edition that its names were published in."""
     ranking = cut_lineage(_category_ranking(spark, root, _t(spark, root, "shop_orders")))
-    return ranking, publish(spark, _address(spark, "category-report"), lambda folder: reports.write_category_report(ranking, folder))
+    return ranking, publish(spark, report_address(spark, "category-report"), lambda folder: reports.write_category_report(ranking, folder))
 
 
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -82,23 +82,28 @@ def read_sales_reports(spark: SparkSession, edition: str) -> DataFrame:
     return products.unionByName(categories).select("report", "name", "rank", "sold", "waiting")
 
 
-def owner_report_entry(spark: SparkSession, root: str) -> DataFrame:
-    """The owner's report endpoint: both reports in one application, answered from their files.
+def answer_from_reports(products: DataFrame, ranking: DataFrame, address: str) -> DataFrame:
+    """Publish both reports and answer from their files.
 
     Category sold counts are not in the ranking file, so they are joined back
     from the ranking just computed (one row per category).
     """
-    orders = _t(spark, root, "shop_orders")
-    ranking = cut_lineage(_category_ranking(spark, root, orders))
-    edition = publish_sales_reports(_product_report(spark, root, orders), ranking, _address(spark, "sales-reports"))
+    ranking = cut_lineage(ranking)
+    spark, edition = ranking.sparkSession, publish_sales_reports(products, ranking, address)
     sold = ranking.select("rank", F.col("sold").alias("_sold"))
     lines = read_sales_reports(spark, edition).join(sold, "rank", "left")
     return lines.select("report", "name", "rank", F.coalesce("sold", "_sold").alias("sold"), "waiting")
 
 
+def owner_report_entry(spark: SparkSession, root: str) -> DataFrame:
+    """The owner's report endpoint: both reports in one application."""
+    orders = _t(spark, root, "shop_orders")
+    return answer_from_reports(_product_report(spark, root, orders), _category_ranking(spark, root, orders), report_address(spark, "sales-reports"))
+
+
 def replace_sales_reports(spark: SparkSession, root: str) -> DataFrame:
     """Both reports as published before and after the event log moved orders, read once the later edition is out."""
-    address, opened = _address(spark, "sales-reports"), []
+    address, opened = report_address(spark, "sales-reports"), []
     stored = _t(spark, root, "shop_orders")
     for orders in (stored, cut_lineage(update_order_status(spark, root))):
         publish_sales_reports(_product_report(spark, root, orders), _category_ranking(spark, root, orders), address)

@@ -34,7 +34,7 @@ def test_an_edition_is_replaced_as_a_whole(spark):
 
 def test_a_second_run_replaces_the_report(spark, small_root, odd_root):
     rows = sales.product_statistics(spark, small_root)
-    address = sales._address(spark, "product-report")
+    address = sales.report_address(spark, "product-report")
     before = current_edition(spark, address)
     sales.product_statistics(spark, odd_root)
     assert current_edition(spark, address) != before
