@@ -5,6 +5,7 @@ import time
 
 from bazaar.operators import lifecycle as L
 from bazaar.plans import lifecycle as jobs
+from bazaar.session import fresh_dir
 from bazaar.sources.tables import read_table
 from bazaar.streaming import lifecycle as LS
 
@@ -72,3 +73,15 @@ def test_stream_equals_batch_replay_across_batches_and_restart(spark, odd_root):
     )
     got_states = sorted((r["order_id"], r["state"], r["courier"]) for r in final.collect())
     assert got_states == sorted((r["order_id"], r["state"], r["courier"]) for r in want_final.collect())
+
+
+def test_a_batch_repeated_after_its_last_step_changes_nothing(spark, odd_root):
+    out = fresh_dir(spark, "lifecycle-batches")
+    batches = LS.LifecycleBatches(read_table(spark, odd_root, "escrows"), out)
+    events = read_table(spark, odd_root, "lifecycle_events")
+    rows = lambda: sorted(map(tuple, LS.outcomes(spark, out).collect()), key=repr)
+    batches(events, 0)
+    first, states = rows(), batches.states(spark).read("escrows").collect()
+    batches(events, 0)
+    assert rows() == first and any(row[-1] is None for row in first)
+    assert sorted(batches.states(spark).read("escrows").collect(), key=repr) == sorted(states, key=repr)
