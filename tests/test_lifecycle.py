@@ -57,7 +57,9 @@ def test_derived_reports(spark, odd_root):
             col = {"PAY": "paid_at", "PICK_UP": "picked_up_at", "CONFIRM": "confirmed_at"}[kind]
             assert times[oid][col] == events[seq]["ts"]
     mismatch = {r["seq"] for r in jobs.buyer_wallet_mismatch(spark, odd_root).collect()}
-    assert all(want[s][4] in ("Invalid customer account.",) or want[s][1] == "CONFIRM" for s in mismatch)
+    buyers = {r["order_id"]: r["buyer"].lower() for r in read_table(spark, odd_root, "escrows").collect()}
+    assert mismatch == {s for s, (oid, kind, *_) in want.items() if oid and kind != "PICK_UP" and events[s]["sender"].lower() != buyers[oid]}
+    assert mismatch
 
 
 def test_made_up_story(spark):
